@@ -40,11 +40,13 @@ class Lake:
         return self._exists(self.path(name)) or (
             self.seed is not None and self._exists(f"{self.seed}/{name}.parquet"))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """A table; with ``schema`` a table that holds no files yet reads as empty."""
         own = self.path(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         if self._exists(own) or self.seed is None:
-            return self.spark.read.parquet(own)
-        return self.spark.read.parquet(f"{self.seed}/{name}.parquet")
+            return reader.parquet(own)
+        return reader.parquet(f"{self.seed}/{name}.parquet")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               partitions_only: bool = False) -> None:
