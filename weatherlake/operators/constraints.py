@@ -34,19 +34,28 @@ VIOLATION_COLUMNS = ["source_date", "table_name", "violation", "rows"]
 
 
 def table_violations(rows: DataFrame, table_name: str) -> DataFrame:
-    """(source_date, table_name, violation, rows) for one table's flattened rows."""
+    """(source_date, table_name, violation, rows) for one table's flattened rows.
+
+    One grouped pass: rows are counted per (day, key), with the number holding
+    a NULL in a required column; keys with a NULL part never count as repeats.
+    The grouping is partial on the map side, so a hot key is pre-reduced.
+    """
     required, key = TABLE_RULES[table_name]
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-    nulls = (rows.where(any_null).groupBy("source_date").count()
-             .select("source_date", F.lit(table_name).alias("table_name"),
-                     F.lit("null_required").alias("violation"), F.col("count").alias("rows")))
     full_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-    repeats = (rows.where(full_key).groupBy("source_date", *key).count()
-               .where(F.col("count") > 1)
-               .groupBy("source_date").agg(F.sum("count").alias("rows"))
-               .select("source_date", F.lit(table_name).alias("table_name"),
-                       F.lit("duplicate_key").alias("violation"), "rows"))
-    return nulls.unionByName(repeats)
+    per_key = (rows.groupBy("source_date", *key)
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.count(F.when(any_null, 1)).alias("nulls"))
+               .withColumn("repeats", F.when(full_key & (F.col("n") > 1), F.col("n")).otherwise(0)))
+    per_day = per_key.groupBy("source_date").agg(
+        F.sum("nulls").alias("null_required"), F.sum("repeats").alias("duplicate_key"))
+    found = per_day.select("source_date", F.explode(F.array(
+        F.struct(F.lit("null_required").alias("violation"), F.col("null_required").alias("rows")),
+        F.struct(F.lit("duplicate_key").alias("violation"), F.col("duplicate_key").alias("rows"))))
+        .alias("v"))
+    return (found.where(F.col("v.rows") > 0)
+            .select("source_date", F.lit(table_name).alias("table_name"),
+                    F.col("v.violation").alias("violation"), F.col("v.rows").cast("bigint").alias("rows")))
 
 
 def enforce_constraints(facts: dict[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,8 @@ never modified.  Parameters are those of the 2024-12-09 nightly run
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from weatherlake.lake import Lake
 from weatherlake.operators import constraints, dimensions, documents, facts, flatten, ledgers
 from weatherlake.operators import validate as validation
 from weatherlake.plans import download as dl
-from weatherlake.plans import load, reports, transform
+from weatherlake.plans import elt, load, reports, transform
 from weatherlake.plans.config import RUN_2024_12_09 as RUN, RUN_2024_12_09_REQUEST
 from weatherlake.sources import landing, pages
 
+_ONE_DAY = dt.timedelta(days=1)
+
 # -- helpers -----------------------------------------------------------------
 
 
@@ -366,3 +370,14 @@ def run_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     record = reports.run_metrics(outcomes, counts, RUN.run_id, RUN.metrics_ts)
     lake.append(record, "run_metrics")
     return lake.read("run_metrics")
+
+
+# -- whole runs ------------------------------------------------------------------
+
+
+def incremental_elt(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return elt.incremental_elt(_work(spark, lake_dir, "elt"), RUN.transform_end + _ONE_DAY)
+
+
+def backfill(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return elt.backfill(_work(spark, lake_dir, "backfill"), RUN.transform_end + _ONE_DAY)
