@@ -52,11 +52,13 @@ class Lake:
               partitions_only: bool = False) -> None:
         """Replace a table, or with ``partitions_only`` just the partitions ``df`` holds.
 
-        The frame is checkpointed first, so a new version may be computed from
-        the table it replaces.
+        A frame computed from the table it replaces is checkpointed first (to the
+        shared checkpoint folder), so the old files are no longer needed when
+        they are overwritten.
         """
-        shared_dir(self.spark)
-        df = df.checkpoint(eager=True)
+        if self._reads(df, name):
+            shared_dir(self.spark)
+            df = df.checkpoint(eager=True)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -64,5 +66,9 @@ class Lake:
                                    "dynamic" if partitions_only else "static")
         writer.parquet(self.path(name))
 
+    def _reads(self, df: DataFrame, name: str) -> bool:
+        target = self.path(name).split("://", 1)[-1].lstrip("/")
+        return any(f"{target}/" in f for f in df.inputFiles())
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
