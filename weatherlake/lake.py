@@ -36,6 +36,10 @@ class Lake:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def owns(self, name: str) -> bool:
+        """Whether the table has been written in this lake's own folder."""
+        return self._exists(self.path(name))
+
     def has(self, name: str) -> bool:
         return self._exists(self.path(name)) or (
             self.seed is not None and self._exists(f"{self.seed}/{name}.parquet"))

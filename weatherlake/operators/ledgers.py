@@ -102,13 +102,38 @@ def winning_files(loadable: DataFrame) -> DataFrame:
 def raw_upsert(docs: DataFrame, winners: DataFrame, run_ts) -> DataFrame:
     """Current raw documents with each winning file's document inserted or replacing its key."""
     key = ["data_timestamp", "data_type", "parameter"]
-    new = winners.select(*key, "validated_data",
-                         F.lit(run_ts).cast("timestamp").alias("ingestion_timestamp"),
-                         F.col("file_date").alias("source_date"))
+    new = new_raw_rows(winners, run_ts)
     kept = docs.join(new.select(*key), key, "left_anti")
     return kept.unionByName(new.select(*kept.columns))
 
 
+def new_raw_rows(winners: DataFrame, run_ts) -> DataFrame:
+    """Raw table rows for winning files: their document, stamped with the load time."""
+    return winners.select("data_timestamp", "data_type", "parameter", "validated_data",
+                          F.lit(run_ts).cast("timestamp").alias("ingestion_timestamp"),
+                          F.col("file_date").alias("source_date"))
+
+
+def raw_log_update(raw: DataFrame, winners: DataFrame, run_ts) -> tuple[DataFrame, DataFrame]:
+    """(rows to write, source days they replace) for upserting winners into the raw log.
+
+    The raw table is an append log partitioned by source_date; readers take the
+    current version per key.  Every stored version of a replaced key is
+    removed, so the new document is current whatever the stored times were.
+    Only the source days holding such a version, or receiving a new document,
+    are rewritten: the lookup reads just the key and day columns of the log.
+    """
+    key = ["data_timestamp", "data_type", "parameter"]
+    new = new_raw_rows(winners, run_ts)
+    replaced = new.select(*key).distinct()
+    days = (raw.select(*key, "source_date").join(replaced, key, "left_semi").select("source_date")
+            .unionByName(new.select("source_date")).distinct())
+    # one row per touched calendar day: bounded by the calendar, so broadcast
+    kept = (raw.join(F.broadcast(days), "source_date", "left_semi")
+            .join(replaced, key, "left_anti"))
+    return kept.select(*new.columns).unionByName(new), days
+
+
 def file_ledger_upsert(file_ledger: DataFrame, winners: DataFrame, run_ts) -> DataFrame:
     """Ledger rows of written keys are replaced by the winner's row; all others stay, repeats included."""
     key = ["data_timestamp", "data_type", "parameter"]

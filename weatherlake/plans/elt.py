@@ -72,10 +72,10 @@ def backfill(lake: Lake, run_day: dt.date, landing_root: str | None = None) -> D
     feeds = [r[0] for r in registry.select("parameter").collect()]
     landed, _ = dl.download_period(lake, start, end, feeds, False, _at(run_day, 0), landing_root)
     lake.write(_landed_files(lake, landing_root, landed), "landing_files")
-    raw, won, assessed = load.raw_upsert(lake, _at(run_day, 1))
+    _, won, assessed = load.raw_upsert(lake, _at(run_day, 1))
     won = won.checkpoint(eager=True)
     outcomes = load.file_outcomes_of(assessed, won).checkpoint(eager=True)
     new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, _at(run_day, 1))
-    lake.write(raw, "raw_documents")
+    load.write_raw_upsert(lake, won, _at(run_day, 1))
     lake.write(new_ledger, "file_ledger")
     return outcomes.select("path", "parameter", "outcome", F.col("reason"))

@@ -103,17 +103,39 @@ def raw_upsert(lake: Lake, run_ts: dt.datetime, start: dt.date | None = None,
     return ledgers.raw_upsert(docs, won, run_ts), won, assessed
 
 
+def write_raw_upsert(lake: Lake, won: DataFrame, run_ts) -> None:
+    """Upsert winning files into the raw log, rewriting only the source days involved.
+
+    The first write into a lake that was seeded from another folder writes the
+    whole log, partitioned by source_date.
+    """
+    raw = lake.read("raw_documents")
+    rows, _ = ledgers.raw_log_update(raw, won, run_ts)
+    if lake.owns("raw_documents"):
+        lake.write(rows, "raw_documents", partition_by=["source_date"], partitions_only=True)
+    else:
+        key = ["data_timestamp", "data_type", "parameter"]
+        everything = raw.join(won.select(*key).distinct(), key, "left_anti").select(*rows.columns)
+        lake.write(everything.unionByName(ledgers.new_raw_rows(won, run_ts)), "raw_documents",
+                   partition_by=["source_date"])
+
+
+def current_raw(lake: Lake) -> DataFrame:
+    """The raw table's current documents, one per (parameter, data_timestamp)."""
+    return documents.current_documents(lake.read("raw_documents")).select(*documents.RAW_COLUMNS)
+
+
 def load_raw_files(lake: Lake, start: dt.date, end: dt.date, run_ts: dt.datetime) -> DataFrame:
     """Run the load for file days [start, end]; return one row per loaded file.
 
     Writes, in order: the raw table, the file ledger, the quarantine of
     rejected files with reasons, and the per-run outcome counts.
     """
-    raw, won, assessed = raw_upsert(lake, run_ts, start, end)
+    _, won, assessed = raw_upsert(lake, run_ts, start, end)
     won = won.checkpoint(eager=True)
     new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, run_ts)
     outcomes = file_outcomes_of(assessed, won).checkpoint(eager=True)
-    lake.write(raw, "raw_documents")
+    write_raw_upsert(lake, won, run_ts)
     lake.write(new_ledger, "file_ledger")
     lake.write(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
                .withColumn("run_ts", F.lit(run_ts).cast("timestamp")), "quarantine")

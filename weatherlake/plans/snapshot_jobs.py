@@ -139,17 +139,17 @@ def normalize_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def raw_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "raw-upsert")
-    raw, _, _ = load.raw_upsert(lake, RUN.load_ts)
-    lake.write(raw, "raw_documents")
-    return lake.read("raw_documents")
+    _, won, _ = load.raw_upsert(lake, RUN.load_ts)
+    load.write_raw_upsert(lake, won.checkpoint(eager=True), RUN.load_ts)
+    return load.current_raw(lake)
 
 
 def file_ledger_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "file-ledger")
-    raw, won, _ = load.raw_upsert(lake, RUN.load_ts)
+    _, won, _ = load.raw_upsert(lake, RUN.load_ts)
     won = won.checkpoint(eager=True)
     new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, RUN.load_ts)
-    lake.write(raw, "raw_documents")
+    load.write_raw_upsert(lake, won, RUN.load_ts)
     lake.write(new_ledger, "file_ledger")
     return lake.read("file_ledger")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.lake import Lake
-from weatherlake.operators import documents, ledgers
+from weatherlake.operators import ledgers
 from weatherlake.plans import load
 from weatherlake.sources.landing import landing_scan
 
@@ -42,8 +42,7 @@ def load_batch(lake: Lake, files: DataFrame, batch_id: int) -> None:
                                  lake.read("file_ledger")).checkpoint(eager=True)
     won = load.winners(assessed).checkpoint(eager=True)
     outcomes = load.file_outcomes_of(assessed, won).checkpoint(eager=True)
-    docs = documents.current_documents(lake.read("raw_documents"))
-    lake.write(ledgers.raw_upsert(docs, won, run_ts), "raw_documents")
+    load.write_raw_upsert(lake, won, run_ts)
     lake.write(ledgers.file_ledger_upsert(lake.read("file_ledger"), won, run_ts), "file_ledger")
     lake.append(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
                 .withColumn("batch_id", F.lit(batch_id)), "quarantine")
