@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from weatherlake.lake import Lake
 from weatherlake.operators import documents, ledgers
-from weatherlake.operators.validate import check_documents, normalized_text, route_feed
-from weatherlake.sources.landing import content_hash, file_date, landing_scan
+from weatherlake.feeds import registry_lookup
+from weatherlake.operators.validate import check_documents, normalized_text
+from weatherlake.sources.landing import file_date, landing_scan
 from weatherlake.functions.json_values import day_start_utc
 
 OUTCOME_COLUMNS = ["path", "parameter", "outcome"]
@@ -27,23 +28,34 @@ def assess_files(scan: DataFrame, registry: DataFrame, file_ledger: DataFrame,
                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Every scanned file with the load's verdict on it.
 
-    Columns: path, parameter, modification_time, file_date, date_status,
-    schema_name, data_type, supported, file_hash, change, accepted, reason,
-    validated_data, loadable, data_timestamp.  With no range every parsed day
-    is in range.  Only files that reach validation are parsed.
+    Columns: path, parameter, modification_time, length, file_date,
+    date_status, schema_name, data_type, supported, file_hash, change,
+    accepted, reason, validated_data, loadable, data_timestamp.  With no range
+    every parsed day is in range.
+
+    Names, routes and hashes are decided on a narrow projection (no file
+    bytes), and only files that reach validation are joined back to their
+    bytes and parsed, so unchanged or skipped files never move their content
+    through a shuffle.
     """
     d = file_date(F.col("file_name"))
     in_range = F.lit(True) if start is None else d.between(F.lit(start), F.lit(end))
-    base = scan.withColumn("file_date", d).withColumn(
-        "date_status", F.when(d.isNull(), "unparsable").when(in_range, "in_range")
-        .otherwise("out_of_range"))
-    routes = route_feed(scan, registry).drop("parameter")
-    hashes = content_hash(scan)
-    changes = ledgers.changed_files(hashes, file_ledger).withColumnRenamed("status", "change")
-    files = base.join(routes, "path").join(changes, "path")
+    reg = registry_lookup(registry).select("parameter", "schema_name", "data_type")
+    slim = (scan.select("path", "parameter", "file_name", "modification_time", "length",
+                        F.sha2(F.col("content"), 256).alias("file_hash"))
+            .withColumn("file_date", d)
+            .withColumn("date_status", F.when(d.isNull(), "unparsable")
+                        .when(in_range, "in_range").otherwise("out_of_range"))
+            .join(reg, "parameter", "left")
+            .withColumn("supported", F.col("schema_name").isNotNull() & F.col("data_type").isNotNull()))
+    changes = (ledgers.changed_files(slim.select("path", "file_hash"), file_ledger)
+               .select("path", F.col("status").alias("change")))
+    files = slim.join(changes, "path")
     to_check = ((F.col("date_status") == "in_range") & F.col("supported")
                 & (F.col("change") != "unchanged"))
-    checked = check_documents(files.where(to_check)).withColumn(
+    pending = files.where(to_check)
+    with_bytes = scan.select("path", "content").join(pending, "path")
+    checked = check_documents(with_bytes).withColumn(
         "validated_data", F.when(F.col("accepted"),
                                  normalized_text(F.col("doc"), F.col("schema_name"))))
     unchecked = (files.where(~to_check)
