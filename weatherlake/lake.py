@@ -8,6 +8,7 @@ Writes always go to ``root``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherlake.session import shared_dir
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme, so ``file:/x``, ``file:///x`` and ``/x`` compare equal."""
+    return "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
@@ -71,8 +77,8 @@ class Lake:
         writer.parquet(self.path(name))
 
     def _reads(self, df: DataFrame, name: str) -> bool:
-        target = self.path(name).split("://", 1)[-1].lstrip("/")
-        return any(f"{target}/" in f for f in df.inputFiles())
+        target = _plain(self.path(name)) + "/"
+        return any(_plain(f).startswith(target) for f in df.inputFiles())
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))

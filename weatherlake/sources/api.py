@@ -41,14 +41,6 @@ def https_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
-def _next_token(body: str | None) -> str | None:
-    try:
-        data = json.loads(body).get("data") or {}
-        return data.get("paginationToken") if isinstance(data, dict) else None
-    except (TypeError, ValueError, AttributeError):
-        return None
-
-
 def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None = None,
                 max_pages: int = 10_000) -> DataFrame:
     """Pages of every request in ``requests`` (columns parameter, source_date, endpoint).
@@ -59,6 +51,13 @@ def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None
     send = transport or https_transport()
     base = base_url.rstrip("/")
 
+    def next_token(body: str | None) -> str | None:
+        try:
+            data = json.loads(body).get("data") or {}
+            return data.get("paginationToken") if isinstance(data, dict) else None
+        except (TypeError, ValueError, AttributeError):
+            return None
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -70,7 +69,7 @@ def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None
                     status, body = send(f"{base}{endpoint}", {"date": str(day), "paginationToken": token})
                     rows.append((key, parameter, day, page_no, token,
                                  dt.datetime.now(dt.timezone.utc), status, body))
-                    token = _next_token(body) if status == 200 else None
+                    token = next_token(body) if status == 200 else None
                     if token is None or token in seen:
                         break
                     seen.add(token)
