@@ -96,10 +96,15 @@ def touched_partitions(existing: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished: dt.datetime,
-                   rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Transform the given days (a frame of ``status_date``); return (status ledger, counts)."""
+                   rebuild: bool = False, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Transform the given days (a frame of ``status_date``); return (status ledger, counts).
+
+    ``docs`` are the current documents if the caller already has them.  They
+    feed the day lists, all three dimensions and the flattening, so they are
+    picked once and kept (memory, spilling to disk) for the run.
+    """
     spark = lake.spark
-    docs = current(lake)
+    docs = (docs if docs is not None else current(lake)).persist()
     params = documents.parameters_per_date(docs)
     status = (spark.createDataFrame([], STATUS_SCHEMA) if rebuild
               else lake.read(STATUS_TABLE).select(*ledgers.STATUS_COLUMNS))
@@ -137,21 +142,28 @@ def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished:
     result = result.checkpoint(eager=True)
     for v in flat.values():
         v.unpersist()
+    docs.unpersist()
     return lake.read(STATUS_TABLE), result
 
 
-def processed_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+def processed_days(lake: Lake, start: dt.date, end: dt.date,
+                   docs: DataFrame | None = None) -> DataFrame:
     """Pending days of [start, end] plus completed days whose documents changed since."""
     status = lake.read(STATUS_TABLE)
     pending = ledgers.pending_dates(lake.spark, status, start, end)
-    reopened = ledgers.reopened_days(status, current(lake)).select("status_date")
-    return pending.unionByName(reopened).distinct()
+    reopened = ledgers.reopened_days(status, docs if docs is not None else current(lake))
+    return pending.unionByName(reopened.select("status_date")).distinct()
 
 
 def transform_dates(lake: Lake, start: dt.date, end: dt.date, started: dt.datetime,
                     finished: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """The incremental transform of [start, end]: (status ledger, per-day table counts)."""
-    return transform_days(lake, processed_days(lake, start, end), started, finished)
+    docs = current(lake).persist()
+    days = processed_days(lake, start, end, docs).checkpoint(eager=True)
+    try:
+        return transform_days(lake, days, started, finished, docs=docs)
+    finally:
+        docs.unpersist()
 
 
 def full_refresh(lake: Lake) -> DataFrame:
