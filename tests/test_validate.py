@@ -2,9 +2,7 @@
 
 import json
 
-from pyspark.sql import functions as F
-
-from weatherlake.operators.validate import check_documents, normalized_text
+from weatherlake.operators.validate import check_documents
 
 
 def station(**changes):
@@ -21,8 +19,7 @@ def verdicts(spark, contents, schema="station_readings"):
     rows = [(i, c if isinstance(c, (bytes, bytearray)) else c.encode(), schema)
             for i, c in enumerate(contents)]
     df = spark.createDataFrame(rows, "i int, content binary, schema_name string")
-    checked = check_documents(df).withColumn(
-        "text", F.when(F.col("accepted"), normalized_text(F.col("doc"), F.col("schema_name"))))
+    checked = check_documents(df).withColumnRenamed("validated_data", "text")
     return {r.i: r for r in checked.collect()}
 
 

@@ -34,33 +34,76 @@ def _by_shape(schema_name: Column, build) -> Column:
     return out
 
 
-def parse_document(content: Column) -> Column:
-    """UTF-8 bytes -> VARIANT, NULL when not valid UTF-8 JSON."""
+def parse_document(content: Column, is_text: bool = False) -> Column:
+    """UTF-8 bytes (or text) -> VARIANT, NULL when not valid UTF-8 JSON."""
+    if is_text:
+        return F.try_parse_json(content)
     return F.when(F.is_valid_utf8(content), F.try_parse_json(F.decode(content, "UTF-8")))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread whole documents over all cores before CPU-heavy parsing.
+
+    Checking a document costs far more than reading its bytes, and a listing
+    of a few large files can arrive in very few partitions; a round-robin
+    shuffle to the cluster's parallelism keeps every core parsing.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+
+
 def check_documents(files: DataFrame, content: str = "content",
-                    schema_name: str = "schema_name") -> DataFrame:
-    """Add ``doc`` (parsed VARIANT), ``accepted`` and ``reason`` to rows with a schema name."""
-    doc = F.col("doc")
+                    schema_name: str = "schema_name", naming: str = "raw",
+                    is_text: bool = False) -> DataFrame:
+    """Check each row's document against its shape.
+
+    Returns the input columns except ``content`` plus ``accepted``, ``reason``
+    (NULL exactly when accepted) and ``validated_data`` (the accepted document
+    restricted to its shape, in ``naming`` spelling).
+
+    Each document is parsed once.  The verdict and the normalised text are
+    computed in stacked projections over the parsed value, and the rows then
+    pass through a one-element generator: a later filter on ``accepted`` can
+    then not be pushed below it, which would copy the parse into every
+    reference of the predicate.
+    """
+    doc = F.col("_doc")
+    text = F.col(content).cast("string") if is_text else F.col(content)
     fits = _by_shape(F.col(schema_name), lambda shape: conforms(shape, doc))
     is_object = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
-    reason = (F.when(F.coalesce(F.length(content), F.lit(0)) == 0, "empty file")
-              .when(~F.is_valid_utf8(content), "not UTF-8 text")
-              .when(doc.isNull(), "not valid JSON")
+    empty = F.coalesce(F.length(content), F.lit(0)) == 0
+    reason = F.when(empty, "empty file")
+    if not is_text:
+        reason = reason.when(~F.is_valid_utf8(content), "not UTF-8 text")
+    reason = (reason.when(doc.isNull(), "not valid JSON")
               .when(~is_object, "not a JSON object")
               .when(~F.coalesce(fits, F.lit(False)),
                     F.concat(F.lit("does not fit the "), F.col(schema_name), F.lit(" schema"))))
-    return (files.withColumn("doc", parse_document(F.col(content)))
-            .withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull()))
+    keep = [c for c in files.columns if c != content]
+    parsed = files.withColumn("_doc", parse_document(text, is_text))
+    judged = parsed.select(*keep, "_doc", reason.alias("reason"))
+    normalized = judged.select(
+        *keep, "reason",
+        F.when(F.col("reason").isNull(), normalized_text(doc, F.col(schema_name), naming))
+        .alias("validated_data"))
+    fields = [*keep, "reason", "validated_data"]
+    fenced = normalized.select(F.inline(F.array(F.struct(*fields))))
+    return fenced.withColumn("accepted", F.col("reason").isNull())
+
+
+def routed_files(scan: DataFrame, registry: DataFrame) -> DataFrame:
+    """Landed files of supported feeds with their schema name.
+
+    The registry is broadcast and joined on the feed name, so file bytes never
+    move through a shuffle to be routed.
+    """
+    reg = registry_lookup(registry).select("parameter", "schema_name", "data_type")
+    return spread(scan.select("path", "parameter", "content").join(reg, "parameter")
+                  .where(F.col("data_type").isNotNull()))
 
 
-def validate_documents(scan: DataFrame, routes: DataFrame) -> DataFrame:
+def validate_documents(scan: DataFrame, registry: DataFrame) -> DataFrame:
     """(path, parameter, accepted, reason) for each supported landed file."""
-    supported = routes.where("supported").select("path", "schema_name")
-    files = scan.select("path", "parameter", "content").join(supported, "path")
-    return check_documents(files).select("path", "parameter", "accepted", "reason")
+    return check_documents(routed_files(scan, registry)).select("path", "parameter", "accepted", "reason")
 
 
 def normalized_text(doc: Column, schema_name: Column, naming: str = "raw") -> Column:
@@ -68,10 +111,7 @@ def normalized_text(doc: Column, schema_name: Column, naming: str = "raw") -> Co
     return _by_shape(schema_name, lambda shape: to_json_text(project(shape, doc, naming)))
 
 
-def normalize_documents(scan: DataFrame, routes: DataFrame) -> DataFrame:
+def normalize_documents(scan: DataFrame, registry: DataFrame) -> DataFrame:
     """(path, parameter, validated_data) for each accepted file, in the stored spelling."""
-    supported = routes.where("supported").select("path", "schema_name")
-    files = scan.select("path", "parameter", "content").join(supported, "path")
-    checked = check_documents(files).where("accepted")
-    return checked.select("path", "parameter",
-                          normalized_text(F.col("doc"), F.col("schema_name")).alias("validated_data"))
+    checked = check_documents(routed_files(scan, registry)).where("accepted")
+    return checked.select("path", "parameter", "validated_data")

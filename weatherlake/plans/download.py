@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from weatherlake.lake import Lake
 from weatherlake.operators import ledgers
-from weatherlake.operators.validate import normalized_text
-from weatherlake.functions.docspec import conforms
+from weatherlake.operators.validate import check_documents
 from weatherlake.feeds import registry_lookup
-from weatherlake.shapes import SHAPES
 from weatherlake.sources.files import write_documents, written_count
 from weatherlake.sources.landing import landing_path
 from weatherlake.sources.pages import merged_requests
@@ -29,14 +27,6 @@ from weatherlake.sources.pages import merged_requests
 log = logging.getLogger(__name__)
 
 
-def _fits(doc, schema_name):
-    out = None
-    for name, shape in SHAPES.items():
-        value = conforms(shape, doc)
-        out = F.when(schema_name == name, value) if out is None else out.when(schema_name == name, value)
-    return F.coalesce(out, F.lit(False))
-
-
 def landing_documents(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """Per (parameter, source_date): the document to land, from the newest complete valid fetch.
 
@@ -46,8 +36,9 @@ def landing_documents(pages: DataFrame, registry: DataFrame) -> DataFrame:
     merged = merged_requests(pages, registry).where(
         F.col("complete") & F.col("document").isNotNull())
     reg = registry_lookup(registry).select("parameter", "schema_name")
-    parsed = merged.join(reg, "parameter").withColumn("doc", F.try_parse_json("document"))
-    good = parsed.where(_fits(F.col("doc"), F.col("schema_name")))
+    checked = check_documents(merged.join(reg, "parameter"), content="document",
+                              naming="wire", is_text=True)
+    good = checked.where("accepted")
     best = good.groupBy("parameter", "source_date").agg(
         F.max(F.struct("last_fetched_at", "request_id")).alias("b"))
     chosen = good.join(best.select("parameter", "source_date",
@@ -56,8 +47,7 @@ def landing_documents(pages: DataFrame, registry: DataFrame) -> DataFrame:
     return chosen.select(
         "parameter", "source_date",
         landing_path(F.col("parameter"), F.col("source_date")).alias("path"),
-        "request_id",
-        normalized_text(F.col("doc"), F.col("schema_name"), naming="wire").alias("content"))
+        "request_id", F.col("validated_data").alias("content"))
 
 
 def landing_sink(lake: Lake, landing_root: str | None = None) -> DataFrame:

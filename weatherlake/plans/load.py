@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weatherlake.lake import Lake
 from weatherlake.operators import documents, ledgers
 from weatherlake.feeds import registry_lookup
-from weatherlake.operators.validate import check_documents, normalized_text
+from weatherlake.operators.validate import check_documents, spread
 from weatherlake.sources.landing import file_date, landing_scan
 from weatherlake.functions.json_values import day_start_utc
 
@@ -54,10 +54,8 @@ def assess_files(scan: DataFrame, registry: DataFrame, file_ledger: DataFrame,
     to_check = ((F.col("date_status") == "in_range") & F.col("supported")
                 & (F.col("change") != "unchanged"))
     pending = files.where(to_check)
-    with_bytes = scan.select("path", "content").join(pending, "path")
-    checked = check_documents(with_bytes).withColumn(
-        "validated_data", F.when(F.col("accepted"),
-                                 normalized_text(F.col("doc"), F.col("schema_name"))))
+    with_bytes = spread(scan.select("path", "content").join(pending, "path"))
+    checked = check_documents(with_bytes)
     unchecked = (files.where(~to_check)
                  .withColumn("accepted", F.lit(None).cast("boolean"))
                  .withColumn("reason", F.lit(None).cast("string"))

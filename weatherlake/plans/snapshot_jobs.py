@@ -126,15 +126,13 @@ def changed_files(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    scan = _scan(spark, lake_dir)
-    routes = validation.route_feed(scan, _snapshot(spark, lake_dir).read("feed_registry"))
-    return validation.validate_documents(scan, routes)
+    return validation.validate_documents(_scan(spark, lake_dir),
+                                         _snapshot(spark, lake_dir).read("feed_registry"))
 
 
 def normalize_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    scan = _scan(spark, lake_dir)
-    routes = validation.route_feed(scan, _snapshot(spark, lake_dir).read("feed_registry"))
-    return validation.normalize_documents(scan, routes)
+    return validation.normalize_documents(_scan(spark, lake_dir),
+                                          _snapshot(spark, lake_dir).read("feed_registry"))
 
 
 def raw_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -259,8 +257,8 @@ def surrogate_key(spark: SparkSession, lake_dir: str) -> DataFrame:
 def keyed_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "keyed-upsert")
     docs = _docs(spark, lake_dir)
-    flat = constraints.flattened_facts(docs)
-    bad = constraints.failed_days(constraints.enforce_constraints(flat))
+    flat = {k: v.checkpoint(eager=True) for k, v in constraints.flattened_facts(docs).items()}
+    bad = constraints.failed_days(constraints.enforce_constraints(flat)).checkpoint(eager=True)
     usable = constraints.usable_rows(flat["weather_measurements"], bad)
     stored = lake.read(transform.LEGACY_MEASUREMENT_TABLE)
     merged = facts.keyed_upsert(transform.touched_partitions(stored, usable), usable)

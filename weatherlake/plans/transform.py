@@ -34,10 +34,10 @@ def current(lake: Lake) -> DataFrame:
 def fact_tables_from(docs: DataFrame) -> dict[str, DataFrame]:
     """The six fact tables built from empty over the given documents' good days.
 
-    Flattened rows feed both the checks and the merges, so they are kept
-    (memory, spilling to disk) instead of parsing every document twice.
+    Flattened rows feed both the checks and the merges, so they are
+    checkpointed instead of parsing every document twice.
     """
-    flat = {k: v.persist() for k, v in constraints.flattened_facts(docs).items()}
+    flat = {k: v.checkpoint(eager=True) for k, v in constraints.flattened_facts(docs).items()}
     bad = constraints.failed_days(constraints.enforce_constraints(flat)).checkpoint(eager=True)
     return {name: facts.merge_newest(constraints.usable_rows(rows, bad), name)
             for name, rows in flat.items()}

@@ -40,7 +40,9 @@ def page_facts(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per (request_id, page_no) with what the walk needs to know about it.
 
     Identical logged copies count once; should two different rows claim the
-    same page number, the one with the smaller page_id is used.
+    same page number, the one with the smaller page_id is used.  Each body is
+    parsed once here; the walk reads the result several times (stops, taken
+    pages, document assembly), so it is checkpointed to the shared folder.
     """
     reg = registry_lookup(registry).select("parameter", "list_key", "schema_name")
     one = (pages.dropDuplicates(["page_id"])
@@ -64,7 +66,7 @@ def page_facts(pages: DataFrame, registry: DataFrame) -> DataFrame:
     first_seen = F.min("page_no").over(Window.partitionBy("request_id", "token"))
     repeat = F.col("token").isNotNull() & (first_seen < F.col("page_no"))
     return facts.withColumn(
-        "kind", F.coalesce(F.col("kind"), F.when(repeat, F.lit("token_repeat"))))
+        "kind", F.coalesce(F.col("kind"), F.when(repeat, F.lit("token_repeat")))).checkpoint(eager=True)
 
 
 def walk_stops(pages: DataFrame, facts: DataFrame) -> DataFrame:
