@@ -80,8 +80,8 @@ def check_documents(files: DataFrame, content: str = "content",
                     F.concat(F.lit("does not fit the "), F.col(schema_name), F.lit(" schema"))))
     keep = [c for c in files.columns if c != content]
     parsed = files.withColumn("_doc", parse_document(text, is_text))
-    judged = parsed.select(*keep, "_doc", reason.alias("reason"))
-    normalized = judged.select(
+    verdicts = parsed.select(*keep, "_doc", reason.alias("reason"))
+    normalized = verdicts.select(
         *keep, "reason",
         F.when(F.col("reason").isNull(), normalized_text(doc, F.col(schema_name), naming))
         .alias("validated_data"))
