@@ -45,10 +45,11 @@ def spread(files: DataFrame) -> DataFrame:
     """Spread whole documents over all cores before CPU-heavy parsing.
 
     Checking a document costs far more than reading its bytes, and a listing
-    of a few large files can arrive in very few partitions; a round-robin
-    shuffle to the cluster's parallelism keeps every core parsing.
+    of a few large files can arrive in very few partitions.  Hashing on the
+    path spreads them over the cluster's parallelism deterministically (task
+    retries see the same rows) without sorting the file bytes first.
     """
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def check_documents(files: DataFrame, content: str = "content",
