@@ -4,6 +4,11 @@ Each table is ``<root>/<name>.parquet``.  A lake can be *seeded* from another
 folder with the same layout: a table not yet written in ``root`` is read from
 ``seed``, so a job can start from an existing snapshot without copying it.
 Writes always go to ``root``.
+
+Opening a lake applies the session settings the jobs rely on (UTC session time,
+so feed-local days are derived only from the feed offset; repeated JSON keys
+keep the last value; dynamic partition overwrite), whatever session the caller
+built.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.session import shared_dir
+from weatherlake.session import apply_settings, shared_dir
 
 
 def _plain(path: str) -> str:
@@ -23,6 +28,7 @@ def _plain(path: str) -> str:
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        apply_settings(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
