@@ -17,8 +17,8 @@ days AS (
     FROM records
 ),
 typed AS (
-    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp,
-           CASE WHEN regexp_full_match(json_extract_string(o, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(json_extract_string(o, '$.timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) END AS forecast_date,
+    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp,
+           CASE WHEN regexp_full_match(json_extract_string(o, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(json_extract_string(o, '$.timestamp') AS TIMESTAMPTZ))) END AS forecast_date,
            json_extract_string(o, '$.day') AS day_of_week,
            TRY_CAST(json_extract_string(o, '$.temperature.low') AS DOUBLE) AS temperature_low,
            TRY_CAST(json_extract_string(o, '$.temperature.high') AS DOUBLE) AS temperature_high,

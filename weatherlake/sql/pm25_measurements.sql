@@ -18,7 +18,7 @@ regions AS (
     FROM items
 ),
 typed AS (
-    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp, region AS station_id, 'pm25' AS parameter,
+    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp, region AS station_id, 'pm25' AS parameter,
            TRY_CAST(json_extract_string(by_region, '$."' || region || '"') AS DOUBLE) AS value,
            'mcg/m3' AS units, source_date
     FROM regions

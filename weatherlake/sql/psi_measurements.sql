@@ -24,7 +24,7 @@ regions AS (
     FROM metrics
 )
 SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
-            THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp,
+            THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp,
        region AS station_id,
        CASE metric
            WHEN 'psi_twenty_four_hourly' THEN 'psi_24h'
@@ -40,5 +40,5 @@ SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9
            ELSE metric END AS parameter,
        TRY_CAST(json_extract_string(by_region, '$."' || region || '"') AS DOUBLE) AS value,
        'index' AS units, source_date,
-       CAST(CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) + INTERVAL 8 HOUR AS DATE) AS event_date
+       CAST(make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) + INTERVAL 8 HOUR AS DATE) AS event_date
 FROM regions

@@ -21,9 +21,9 @@ regions AS (
     FROM periods
 ),
 typed AS (
-    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp,
-           CASE WHEN regexp_full_match(json_extract_string(p, '$.time_period.start'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(json_extract_string(p, '$.time_period.start') AS TIMESTAMPTZ) AS TIMESTAMP) END AS period_start,
-           CASE WHEN regexp_full_match(json_extract_string(p, '$.time_period.end'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(json_extract_string(p, '$.time_period.end') AS TIMESTAMPTZ) AS TIMESTAMP) END AS period_end,
+    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp,
+           CASE WHEN regexp_full_match(json_extract_string(p, '$.time_period.start'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(json_extract_string(p, '$.time_period.start') AS TIMESTAMPTZ))) END AS period_start,
+           CASE WHEN regexp_full_match(json_extract_string(p, '$.time_period.end'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(json_extract_string(p, '$.time_period.end') AS TIMESTAMPTZ))) END AS period_end,
            region,
            json_extract_string(p, '$.regions.' || region || '.text') AS forecast_text,
            json_extract_string(p, '$.regions.' || region || '.code') AS forecast_code,

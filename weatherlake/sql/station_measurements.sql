@@ -20,7 +20,7 @@ entries AS (
 ),
 typed AS (
     SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
-                THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp,
+                THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp,
            json_extract_string(e, '$.stationId') AS station_id, parameter,
            TRY_CAST(json_extract_string(e, '$.value') AS DOUBLE) AS value, units, source_date
     FROM entries

@@ -19,7 +19,7 @@ areas AS (
     FROM items
 ),
 typed AS (
-    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) END AS timestamp, CASE WHEN regexp_full_match(vs, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(vs AS TIMESTAMPTZ) AS TIMESTAMP) END AS valid_from, CASE WHEN regexp_full_match(ve, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN CAST(TRY_CAST(ve AS TIMESTAMPTZ) AS TIMESTAMP) END AS valid_to,
+    SELECT CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(ts AS TIMESTAMPTZ))) END AS timestamp, CASE WHEN regexp_full_match(vs, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(vs AS TIMESTAMPTZ))) END AS valid_from, CASE WHEN regexp_full_match(ve, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})') THEN make_timestamp(epoch_us(TRY_CAST(ve AS TIMESTAMPTZ))) END AS valid_to,
            json_extract_string(f, '$.area') AS area, json_extract_string(f, '$.forecast') AS forecast_text,
            CAST(NULL AS VARCHAR) AS forecast_code, source_date
     FROM areas
