@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.tables import broadcast_if_small, keep, read_table
+from weatherlake.llm.tables import broadcast_if_small, keep, let, read_table, row_keys, split_off
 
 WINDOW = 10
 GRAM = 5
@@ -30,11 +30,6 @@ def words_of(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once for each row."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def grams(words: Column, size: int) -> Column:
     """Hash and position of each run of ``size`` words, packed in one number."""
     return F.transform(
@@ -126,6 +121,12 @@ def _extended(hits: Column, words: Column) -> Column:
             "array<struct<item_id:string,item_words:array<string>,item_at:int,doc_at:int,size:int>>")), around)))
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that hold no window of any benchmark item."""
+    found = find_benchmark_passages(row_keys(docs), benchmark)
+    return split_off(docs, found.where(F.size("covered") > 0))[0]
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in all documents: how many words they cover and which items they are from."""
     found = find_benchmark_passages(read_table(spark, sf_dir, "documents"),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.llm.components import connected_components
-from weatherlake.llm.tables import broadcast_if_small, keep, read_table
+from weatherlake.llm.tables import broadcast_if_small, keep, read_table, row_keys, split_off
 from weatherlake.llm.words import mix, slices, word_ids
 
 SHINGLE_WORDS = 5
@@ -215,6 +215,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns: the one with the least ``doc_id``.
+
+    Of rows that repeat id and text one stays.  Texts without words are in no
+    group and all stay, unless the whole row's id and text repeat.
+    """
+    found = keep(near_duplicates(row_keys(docs), percent).groupBy("doc_id").agg(
+        F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated")))
+    rest, _ = split_off(docs, found.where("repeated or not kept"))
+    _, repeated = split_off(docs, found.where("repeated and kept"))
+    return rest.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table, at a similarity of 0.85."""
     return near_duplicates(read_table(spark, sf_dir, "documents"), percent=85)

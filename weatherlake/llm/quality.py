@@ -15,33 +15,31 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.tables import fold, read_table
+from weatherlake.llm.tables import fold, let, read_table
 
 TRAINING_ROWS = 20_000   # about as many labelled rows are used, whatever the corpus holds
 TREES, DEPTH = 60, 3
 CUTS = 24                # thresholds tried for each statistic
 PENALTY = 0.002
+GOOD = 0.3               # least score of a text that counts as good
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe a text; a null or empty text has zeros."""
+STATISTICS = ("length", "word_length", "distinct_words", "symbols", "capitals", "digits", "stops", "lines")
+
+
+def statistics(text: Column) -> Column:
+    """Numbers that describe a text, as one struct; a null or empty text has no characters and one empty word."""
     text = F.coalesce(text, F.lit(""))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    length = F.greatest(F.length(text).cast("double"), F.lit(1.0))
-    words = F.split(text, r"\s+")
-    n_words = F.size(words).cast("double")
-    return {
-        "length": F.length(text).cast("double"),
-        "word_length": length / n_words,
-        "distinct_words": F.size(F.array_distinct(words)) / n_words,
-        "repeated_words": count(r"(?<!\S)(\S+)\s+\1(?!\S)") / n_words,
-        "symbols": count(r"[^\p{L}\p{N}\s.,;:'\"?()-]") / length,
-        "capitals": count(r"\p{Lu}") / length,
-        "digits": count(r"[0-9]") / length,
-        "sentence_ends": count(r"[.?](?=\s|$)") / n_words,
-        "lone_symbols": count(r"(?<!\S)[^\p{L}\p{N}\s](?!\S)") / n_words,
-        "lines": count(r"\n") / n_words,
-    }
+
+    def described(words: Column) -> Column:
+        length, n_words = F.length(text).cast("double"), F.size(words).cast("double")
+        chars = F.greatest(length, F.lit(1.0))
+        values = (length, length / n_words, F.size(F.array_distinct(words)) / n_words,
+                  count(r"[^\p{L}\p{N}\s.,;:'\"?()-]") / chars, count(r"\p{Lu}") / chars, count("[0-9]") / chars,
+                  count("[.?]") / n_words, count(r"\n") / n_words)
+        return F.struct(*[v.alias(name) for v, name in zip(values, STATISTICS)])
+    return let(F.split(text, r"\s+"), described)
 
 
 Rule = tuple[tuple[int, bool, float], ...]   # (statistic, above, threshold), all of which must hold
@@ -113,7 +111,7 @@ def fit(labelled: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     labelled = labelled.where("quality in (0, 1)")
     share = TRAINING_ROWS / max(1, labelled.count())
     table = labelled.where(F.crc32(F.coalesce("text", F.lit(""))) % 1_000_000 < share * 1_000_000).select(
-        F.col("quality").cast("double"), *statistics(F.col("text")).values()).toArrow()
+        F.col("quality").cast("double").alias("quality"), statistics(F.col("text")).alias("of")).select("quality", "of.*").toArrow()
     if not len(table):
         return 0.0, []
     data = np.stack([c.to_numpy() for c in table.columns], axis=1)
@@ -125,25 +123,20 @@ def fit(labelled: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     return bias, [(r, float(w)) for r, w in zip(rules, weights) if w]
 
 
-def compiled(bias: float, rules: list[tuple[Rule, float]], names: list[str]) -> Column:
-    """The probability of good quality as an expression over the named statistics."""
-    def test(k: int, above: bool, cut: float) -> Column:
-        return F.col(names[k]) > cut if above else F.col(names[k]) <= cut
-    total = F.lit(float(bias))
-    for rule, weight in rules:
-        total += F.when(reduce(Column.__and__, [test(*part) for part in rule]), weight).otherwise(0.0)
-    return 1 / (1 + F.exp(-total))
+def compiled(bias: float, rules: list[tuple[Rule, float]], text: Column) -> Column:
+    """The probability that a text is of good quality, as one expression.
 
-
-def score_quality(docs: DataFrame, bias: float, rules: list[tuple[Rule, float]]) -> DataFrame:
-    """Add the column ``score``, the probability that a text is of good quality.
-
-    Null counts as an empty text, and equal texts score alike.  All other columns
-    stay, whatever their names, except an earlier ``score``, which is replaced.
+    The rules are a function of a row of statistics, which so are computed once.
     """
-    stats = {f"quality {name}": column for name, column in statistics(F.col("text")).items()}
-    return (docs.withColumns(stats).withColumn("score", compiled(bias, rules, [f"`{n}`" for n in stats]))
-            .drop(*stats))
+    def probability(row: Column) -> Column:
+        def test(k: int, above: bool, cut: float) -> Column:
+            return row[STATISTICS[k]] > cut if above else row[STATISTICS[k]] <= cut
+        total = F.lit(float(bias))
+        for rule, weight in rules:
+            total += F.when(reduce(Column.__and__, [test(*part) for part in rule]), weight).otherwise(0.0)
+        return 1 / (1 + F.exp(-total))
+
+    return let(statistics(text), probability)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -151,9 +144,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of good quality, with all their columns; learns from those that have a label.
+
+    Null counts as an empty text, and equal texts are judged alike.
+    """
+    return docs.where(compiled(*fit(labelled_texts(docs, labels)), F.col("text")) >= GOOD)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality of all documents, learned from the labels of four fifths of them."""
+    """Quality of all documents, learned from the labels of four fifths of them.
+
+    Returns ``doc_id``, ``held_out`` (not learned from), ``score`` (0 to 1) and ``predicted`` (1: good).
+    """
     docs, held_out = read_table(spark, sf_dir, "documents"), fold("doc_id", 5) == 0
     model = fit(labelled_texts(docs, read_table(spark, sf_dir, "labels")).where(~held_out))
-    return score_quality(docs.select("doc_id", "text"), *model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), compiled(*model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def fold(doc_id: Column | str, parts: int) -> Column:
                               else doc_id.cast("string")) % parts, F.lit(0))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once for each row."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Write ``df`` as a work table in the cluster's shared folder and read it back.
 
@@ -34,3 +40,19 @@ def keep(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
     """A narrow, already written table, marked for broadcast if it has at most ``most`` rows."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def row_keys(docs: DataFrame) -> DataFrame:
+    """``text`` and, as ``doc_id``, a key of id and text, which tells apart rows that share an id."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _row_key() -> Column:
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+
+
+def split_off(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` without and with a key in the column ``doc_id`` of ``keys``; all columns stay."""
+    keys = broadcast_if_small(keep(keys.select(F.col("doc_id").alias("split off")).distinct()))
+    found = _row_key().eqNullSafe(F.col("split off"))
+    return docs.join(keys, found, "left_anti"), docs.join(keys, found, "left_semi")
