@@ -59,7 +59,7 @@ def _followers(keys: DataFrame) -> DataFrame:
     Keys are sorted in ranges and numbered within them; only the first and last
     number of each range are brought together.
     """
-    placed = keep(keys.distinct().orderBy("doc_id", "text_hash")
+    placed = keep(keys.distinct().orderBy("id", "text_hash")
                   .withColumn("place", F.monotonically_increasing_id()))
     ranges = placed.groupBy(F.shiftright("place", 33)).agg(
         F.min("place").alias("first"), F.max("place").alias("last")).orderBy("first").collect()
@@ -84,21 +84,20 @@ def half_edited(docs: DataFrame) -> DataFrame:
     rows that repeat both are one document and each gets its result.  Other
     columns are ignored, and an empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
-                       text.alias("text"), F.xxhash64(text).alias("text_hash"),
-                       F.length(text).cast("bigint").alias("n_chars"))
-    after = _followers(docs.select("doc_id", "id", "text_hash", "n_chars"))
+    text, n_chars = F.coalesce("text", F.lit("")), F.length("text")
+    # both joins below read exactly these columns, so the texts are shuffled once for the two
+    docs = docs.select(F.struct("doc_id").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    after = _followers(docs.select("id", "text_hash", n_chars.alias("n_chars")))
     key = ["id", "text_hash"]
-    full = docs.withColumn("own", spots(F.col("text"))).repartition(*key)
-    lent = (full.join(after, key)
+    lent = (docs.join(after, key)
             .select(F.col("before_id").alias("id"), F.col("before_hash").alias("text_hash"),
                     F.substring(F.col("text"), F.lit(1), F.floor(F.col("before_chars") / 2).cast("int"))
-                    .alias("lent"), F.col("own").alias("next"))
+                    .alias("lent"), spots(F.col("text")).alias("next"))
             .groupBy(*key).agg(F.first("lent").alias("lent"), F.first("next").alias("next")))
-    kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    edited = full.join(lent, key).select("doc_id", "n_chars", "own", "next",
-                                         F.concat(kept, F.col("lent")).alias("edited"))
+    kept = F.substring(F.col("text"), F.lit(1), (n_chars - F.floor(n_chars / 2)).cast("int"))
+    edited = docs.join(lent, key).select(
+        F.col("id.doc_id").alias("doc_id"), n_chars.cast("bigint").alias("n_chars"),
+        spots(F.col("text")).alias("own"), "next", F.concat(kept, F.col("lent")).alias("edited"))
     return edited.withColumn("edited_own", spots(F.col("edited")))
 
 
