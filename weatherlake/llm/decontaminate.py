@@ -38,6 +38,10 @@ def grams(words: Column, size: int) -> Column:
         lambda i: F.shiftleft(F.xxhash64(F.slice(words, i + 1, size)), POSITION_BITS) + i)
 
 
+def _all_grams(size: int):
+    return lambda words: grams(words, size)
+
+
 def winnowed(words: Column) -> Column:
     """The least gram of each full window, once for each place."""
     inside = WINDOW - GRAM + 1
@@ -81,7 +85,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for size in [WINDOW, *sorted(short)]:
         long_ = size == WINDOW
         here = items.where(F.size("item_words") >= size if long_ else F.size("item_words") == size)
-        marks = winnowed if long_ else lambda w, n=size: grams(w, n)
+        marks = winnowed if long_ else _all_grams(size)
         wanted = keep(_fingerprints(here, "item", marks(F.col("item_words")), "item"))
         body = let(words_of(F.col("text")), marks)
         found = (_fingerprints(docs, "doc", body, "doc_id", "text_hash")

@@ -11,6 +11,7 @@ blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def _separators(separator: int, width: int, block: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = FileSystem.from_uri(row["path"])
+                store, path = FileSystem.from_uri(quote(row["path"], safe="/:"))
                 first = row["block"] * block
                 with store.open_input_file(path) as file:
                     data = file.read_at(min(block, row["tokens"] - first) * width, first * width)
