@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weatherlake.functions.json_values import as_double
+
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -97,7 +99,7 @@ def _is_string(v: Column) -> Column:
 
 def _is_number(v: Column) -> Column:
     kind = F.schema_of_variant(v)
-    numeric_text = (kind == F.lit("STRING")) & F.try_variant_get(v, "$", "string").try_cast("double").isNotNull()
+    numeric_text = (kind == F.lit("STRING")) & as_double(F.try_variant_get(v, "$", "string")).isNotNull()
     return F.coalesce(kind.rlike(_NUMERIC_TYPES) | numeric_text, F.lit(False))
 
 
@@ -137,7 +139,7 @@ def project(node: Node, v: Column, naming: str = "raw") -> Column:
     if isinstance(node, Str):
         return F.try_variant_get(v, "$", "string")
     if isinstance(node, Num):
-        return F.try_variant_get(v, "$", "string").try_cast("double")
+        return as_double(F.try_variant_get(v, "$", "string"))
     if isinstance(node, Open):
         return v
     if isinstance(node, Arr):

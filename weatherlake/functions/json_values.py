@@ -19,9 +19,27 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+# Numeric text is a plain decimal; type suffixes, hexadecimal, NaN and Infinity are no readings.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def as_double(text: Column) -> Column:
-    """A JSON leaf read as text -> DOUBLE: numbers and numeric text convert, anything else is NULL."""
-    return text.try_cast("double")
+    """A JSON leaf read as text -> DOUBLE: numbers and decimal text convert, anything else is NULL."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
+def whole_json(text: Column) -> Column:
+    """Text that holds exactly one JSON value -> VARIANT, else NULL.
+
+    The parser stops behind the first value, so the text is parsed as the first
+    of two elements of an array: anything behind it then breaks the array or moves
+    the second element.  The one-element ``transform`` parses once for all checks.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    first = F.transform(F.array(pair), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return F.element_at(first, 1)
 
 
 def local_date(ts: Column, zone: str = FEED_ZONE) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.feeds import registry_lookup
 from weatherlake.functions.docspec import conforms, project, to_json_text
+from weatherlake.functions.json_values import whole_json
 from weatherlake.shapes import SHAPES
 
 
@@ -37,8 +38,8 @@ def _by_shape(schema_name: Column, build) -> Column:
 def parse_document(content: Column, is_text: bool = False) -> Column:
     """UTF-8 bytes (or text) -> VARIANT, NULL when not valid UTF-8 JSON."""
     if is_text:
-        return F.try_parse_json(content)
-    return F.when(F.is_valid_utf8(content), F.try_parse_json(F.decode(content, "UTF-8")))
+        return whole_json(content)
+    return F.when(F.is_valid_utf8(content), whole_json(F.decode(content, "UTF-8")))
 
 
 def spread(files: DataFrame) -> DataFrame:

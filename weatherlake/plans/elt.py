@@ -45,9 +45,9 @@ def incremental_elt(lake: Lake, run_day: dt.date, landing_root: str | None = Non
     outcomes = lake.read("load_report")
     days = transform.processed_days(lake, start, end).checkpoint(eager=True)
     transform.transform_days(lake, days, _at(run_day, 2), _at(run_day, 2))
-    tables = {name: lake.read(name) for name in FACT_TABLES if lake.has(name)}
-    counts = reports.table_counts(lake.spark, tables, start, end) if len(tables) == len(FACT_TABLES) \
-        else lake.spark.createDataFrame([], "table_name string, rows bigint")
+    tables = {name: lake.read(name, transform.table_schema(name)) if lake.has(name)
+              else lake.spark.createDataFrame([], transform.table_schema(name)) for name in FACT_TABLES}
+    counts = reports.table_counts(lake.spark, tables, start, end)
     load_counts = {r["outcome"]: r["count"] for r in outcomes.collect()}
     stage = lake.spark.createDataFrame([
         ("download", "new", dcounts["new"]), ("download", "skipped", dcounts["skipped"]),

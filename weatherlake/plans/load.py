@@ -114,20 +114,9 @@ def raw_upsert(lake: Lake, run_ts: dt.datetime, start: dt.date | None = None,
 
 
 def write_raw_upsert(lake: Lake, won: DataFrame, run_ts) -> None:
-    """Upsert winning files into the raw log, rewriting only the source days involved.
-
-    The first write into a lake that was seeded from another folder writes the
-    whole log, partitioned by source_date.
-    """
-    raw = lake.read("raw_documents")
-    rows, _ = ledgers.raw_log_update(raw, won, run_ts)
-    if lake.owns("raw_documents"):
-        lake.write(rows, "raw_documents", partition_by=["source_date"], partitions_only=True)
-    else:
-        key = ["data_timestamp", "data_type", "parameter"]
-        everything = raw.join(won.select(*key).distinct(), key, "left_anti").select(*rows.columns)
-        lake.write(everything.unionByName(ledgers.new_raw_rows(won, run_ts)), "raw_documents",
-                   partition_by=["source_date"])
+    """Upsert winning files into the raw log, rewriting only the source days involved."""
+    rows, days = ledgers.raw_log_update(lake.read("raw_documents"), won, run_ts)
+    lake.replace_partitions(rows, "raw_documents", "source_date", days)
 
 
 def current_raw(lake: Lake) -> DataFrame:

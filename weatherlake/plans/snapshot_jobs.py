@@ -262,11 +262,8 @@ def keyed_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     usable = constraints.usable_rows(flat["weather_measurements"], bad)
     stored = lake.read(transform.LEGACY_MEASUREMENT_TABLE)
     merged = facts.keyed_upsert(transform.touched_partitions(stored, usable), usable)
-    untouched = stored.join(F.broadcast(usable.select("event_date").distinct()),
-                            "event_date", "left_anti")
-    lake.write(untouched.select(*merged.columns).unionByName(merged), "weather_measurements",
-               partition_by=["event_date"])
-    return lake.read("weather_measurements").select(*facts.STORED_MEASUREMENT_COLUMNS)
+    lake.replace_partitions(merged, transform.LEGACY_MEASUREMENT_TABLE, "event_date", usable)
+    return lake.read(transform.LEGACY_MEASUREMENT_TABLE).select(*facts.STORED_MEASUREMENT_COLUMNS)
 
 
 def _fact_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:

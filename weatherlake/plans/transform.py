@@ -11,13 +11,15 @@ rewritten.  The status ledger is written 'started' before any table and
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.feeds import DIMENSION_TABLES, FACT_TABLES, STATUS_TABLE
 from weatherlake.lake import Lake
 from weatherlake.operators import constraints, dimensions, documents, facts, ledgers
+from weatherlake.operators.constraints import TABLE_RULES
 
 DIMENSION_BUILDERS = {"stations": dimensions.stations, "regions": dimensions.regions,
                       "areas": dimensions.areas}
@@ -66,16 +68,23 @@ DIMENSION_SCHEMAS = {
 
 def existing_fact_table(lake: Lake, name: str) -> DataFrame:
     if lake.has(name):
-        return lake.read(name)
+        return lake.read(name, table_schema(name))
     if name == "weather_measurements" and lake.has(LEGACY_MEASUREMENT_TABLE):
         return lake.read(LEGACY_MEASUREMENT_TABLE)
     return lake.spark.createDataFrame([], table_schema(name))
 
 
-def merge_into(existing: DataFrame, usable: DataFrame, name: str) -> DataFrame:
-    """Existing table rows of the touched partitions merged with new usable rows."""
+def merge_into(existing: DataFrame, usable: DataFrame, name: str, days: DataFrame) -> DataFrame:
+    """Existing table rows of the touched partitions merged with new usable rows.
+
+    Rows with a NULL in their key never merge, so those that came from the
+    processed ``days`` (column ``source_date``) earlier give way to the new ones.
+    """
     if name == "weather_measurements":
         return facts.keyed_upsert(existing, usable)
+    loose = reduce(Column.__or__, [F.col(c).isNull() for c in TABLE_RULES[name][1]])
+    again = F.broadcast(days.select("source_date").distinct().withColumn("again", F.lit(True)))
+    existing = existing.join(again, "source_date", "left").where(~loose | F.col("again").isNull())
     id_col, columns = facts.FACT_LAYOUT[name]
     both = (existing.select(*columns).withColumn("_new", F.lit(0))
             .unionByName(usable.select(*columns).withColumn("_new", F.lit(1))))
@@ -127,8 +136,12 @@ def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished:
         usable = constraints.usable_rows(flat[name], bad)
         existing = (spark.createDataFrame([], table_schema(name)) if rebuild
                     else existing_fact_table(lake, name))
-        merged = merge_into(touched_partitions(existing, usable), usable, name)
-        lake.write(merged, name, partition_by=["event_date"], partitions_only=not rebuild)
+        processed = days.select(F.col("status_date").alias("source_date"))
+        merged = merge_into(touched_partitions(existing, usable), usable, name, processed)
+        if rebuild:
+            lake.write(merged, name, partition_by=["event_date"])
+        else:
+            lake.replace_partitions(merged, name, "event_date", usable, existing)
         counts.append(usable.groupBy(F.col("source_date").alias("status_date")).count()
                       .select("status_date", F.lit(name).alias("table_name"),
                               F.col("count").alias("rows")))

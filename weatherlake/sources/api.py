@@ -41,12 +41,12 @@ def https_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
-def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None = None,
-                max_pages: int = 10_000) -> DataFrame:
+def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None = None) -> DataFrame:
     """Pages of every request in ``requests`` (columns parameter, source_date, endpoint).
 
-    ``max_pages`` only guards against a remote token loop that never repeats;
-    the page walk (``weatherlake.sources.pages``) decides which pages count.
+    Requests are spread over the cluster and each page is handed on as it
+    arrives.  A request ends with its last page, a failed one, or a token seen
+    before; the page walk (``weatherlake.sources.pages``) decides which pages count.
     """
     send = transport or https_transport()
     base = base_url.rstrip("/")
@@ -58,23 +58,25 @@ def fetch_pages(requests: DataFrame, base_url: str, transport: Transport | None
         except (TypeError, ValueError, AttributeError):
             return None
 
+    def pages(parameter: str, day: dt.date, endpoint: str) -> Iterator[tuple]:
+        token, seen, page_no = None, set(), 1
+        while True:
+            status, body = send(f"{base}{endpoint}", {"date": str(day), "paginationToken": token})
+            yield (f"{parameter}/{day}", parameter, day, page_no, token,
+                   dt.datetime.now(dt.timezone.utc), status, body)
+            token = next_token(body) if status == 200 else None
+            if token is None or token in seen:
+                return
+            seen.add(token)
+            page_no += 1
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for parameter, day, endpoint in zip(batch["parameter"], batch["source_date"],
-                                                batch["endpoint"]):
-                key = f"{parameter}/{day}"
-                token, seen, page_no = None, set(), 1
-                while page_no <= max_pages:
-                    status, body = send(f"{base}{endpoint}", {"date": str(day), "paginationToken": token})
-                    rows.append((key, parameter, day, page_no, token,
-                                 dt.datetime.now(dt.timezone.utc), status, body))
-                    token = next_token(body) if status == 200 else None
-                    if token is None or token in seen:
-                        break
-                    seen.add(token)
-                    page_no += 1
-            yield pd.DataFrame(rows, columns=["request_key", "parameter", "source_date", "page_no",
-                                              "request_token", "fetched_at", "http_status", "body"])
+            for request in zip(batch["parameter"], batch["source_date"], batch["endpoint"]):
+                for page in pages(*request):
+                    yield pd.DataFrame([page], columns=["request_key", "parameter", "source_date", "page_no",
+                                                        "request_token", "fetched_at", "http_status", "body"])
 
-    return requests.select("parameter", "source_date", "endpoint").mapInPandas(fetch, PAGE_SCHEMA)
+    spread = requests.select("parameter", "source_date", "endpoint").repartition(
+        requests.sparkSession.sparkContext.defaultParallelism, "parameter", "source_date")
+    return spread.mapInPandas(fetch, PAGE_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weatherlake.feeds import registry_lookup
-from weatherlake.functions.json_values import iso_instant
+from weatherlake.functions.json_values import iso_instant, whole_json
 
 _LIST_KEYS = ["readings", "items", "records"]
 
@@ -49,7 +49,7 @@ def page_facts(pages: DataFrame, registry: DataFrame) -> DataFrame:
            .withColumn("_n", F.row_number().over(
                Window.partitionBy("request_id", "page_no").orderBy("page_id")))
            .where(F.col("_n") == 1).drop("_n"))
-    v = F.try_parse_json(F.col("body"))
+    v = whole_json(F.col("body"))
     with_v = one.join(reg, "parameter", "left").withColumn("v", v)
     items = _list_of(F.col("v"), F.col("list_key"))
     is_object = F.try_variant_get(F.col("v"), "$", "map<string,variant>").isNotNull()

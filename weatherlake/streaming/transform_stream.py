@@ -69,22 +69,12 @@ def transform_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         new_days = usable.select("event_date")
         affected = (new_days if old_days is None else new_days.unionByName(old_days)).distinct()
         affected = affected.checkpoint(eager=True)
-        lake.write(usable, stage, partition_by=["source_date"], partitions_only=True)
-        if not lake.has(stage):
-            continue
+        lake.replace_partitions(usable, stage, "source_date",
+                                days.select(F.col("status_date").alias("source_date")))
         staged = (lake.read(stage, usable.schema)
                   .join(F.broadcast(affected), "event_date", "left_semi")
                   .join(F.broadcast(failed), "source_date", "left_anti"))
-        merged = facts.merge_newest(staged, name).checkpoint(eager=True)
-        emptied = affected.join(merged.select("event_date").distinct(), "event_date", "left_anti")
-        if lake.has(name) and not emptied.isEmpty():
-            # a partition lost all its rows: overwriting only the partitions that
-            # have rows would leave it behind, so this batch rewrites the table
-            kept = lake.read(name).join(F.broadcast(affected), "event_date", "left_anti")
-            lake.write(kept.select(*merged.columns).unionByName(merged), name,
-                       partition_by=["event_date"])
-        else:
-            lake.write(merged, name, partition_by=["event_date"], partitions_only=True)
+        lake.replace_partitions(facts.merge_newest(staged, name), name, "event_date", affected)
     for v in flat.values():
         v.unpersist()
 
