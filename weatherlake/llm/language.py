@@ -4,7 +4,7 @@ The network reads each word, with a mark before and after it, from both ends and
 gives a language distribution at every byte.  A document's distribution pools
 the logarithms over all its positions.  As the state starts afresh at each word,
 equal words give equal results: a task runs the network once for each distinct
-word of a slice of texts and counts it as often as it occurs.
+word and counts it as often as it occurs.
 
 Training is backpropagation through time in numpy, on words of a sample of
 labelled documents.
@@ -28,6 +28,7 @@ LONGEST = 24                 # bytes read at once; longer words are read in part
 HIDDEN = 12
 EPOCHS, BATCH, RATE = 8, 128, 0.01
 EDGE = 32                    # the mark around words, a space
+REMEMBERED = 1_000_000       # words whose results a task keeps before it starts anew
 
 Weights = dict[str, np.ndarray]
 
@@ -174,13 +175,17 @@ def _identify(languages: list[str], w: Weights):
         return total
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_scores = np.empty(0, np.uint64), np.empty((0, len(languages)))
         for whole in batches:
             for batch in slices(whole, "text"):
+                if len(known) > REMEMBERED:
+                    known, known_scores = known[:0], known_scores[:0]
                 seen: dict[int, bytes] = {}
                 owners, ids, sizes = [], [], []
                 for part, starts, ends, word, owner in word_spans(batch.column("text")):
                     distinct, at = np.unique(word, return_index=True)
-                    raw = part.tobytes()
+                    new = ~np.isin(distinct, known, assume_unique=True)
+                    distinct, at, raw = distinct[new], at[new], part.tobytes()
                     for h, i in zip(distinct.tolist(), at.tolist()):
                         if h not in seen:
                             seen[h] = raw[starts[i]:ends[i]]
@@ -188,9 +193,12 @@ def _identify(languages: list[str], w: Weights):
                 total = np.zeros((len(batch), len(languages)))
                 positions = np.ones(len(batch))
                 if ids:
-                    owner, known = np.concatenate(owners), np.array(sorted(seen), np.uint64)
-                    scores = word_scores([seen[h] for h in known.tolist()])
-                    scores = scores[np.searchsorted(known, np.concatenate(ids))]
+                    owner = np.concatenate(owners)
+                    known = np.concatenate((known, np.fromiter(seen, np.uint64, len(seen))))
+                    known_scores = np.concatenate((known_scores, word_scores(list(seen.values()))))
+                    order = np.argsort(known)
+                    known, known_scores = known[order], known_scores[order]
+                    scores = known_scores[np.searchsorted(known, np.concatenate(ids))]
                     for k in range(len(languages)):
                         total[:, k] = np.bincount(owner, scores[:, k], len(batch))
                     positions += np.bincount(owner, np.concatenate(sizes), len(batch))
