@@ -5,7 +5,8 @@ words is one window.  A document holds an item if one of these windows occurs in
 it.  Comparing all windows of all documents would be too much, so both sides keep
 few fingerprints: the least hash of five-word grams in each window.  Equal windows
 keep the same gram, hence every shared window is found, and each hit is then
-extended to the full window and compared word by word.
+extended to the full window and compared word by word.  A fingerprint brings the
+few words around it along for that, so no text is shuffled.
 
 Everything is an expression of DataFrame functions.
 """
@@ -19,6 +20,7 @@ from weatherlake.llm.tables import broadcast_if_small, keep, let, read_table, ro
 
 WINDOW = 10
 GRAM = 5
+WANTED = 100_000     # most benchmark fingerprints that are broadcast; more are joined by a shuffle
 POSITION_BITS = 28   # a fingerprint holds its position in the low bits
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,12 +53,23 @@ def winnowed(words: Column) -> Column:
         lambda i: F.array_min(F.slice(g, i, inside)))))
 
 
-def _fingerprints(table: DataFrame, prefix: str, marks: Column, *keys: str) -> DataFrame:
-    """One row for each fingerprint, with its hash and its place in the text."""
-    mask = (1 << POSITION_BITS) - 1
-    return (table.select(*keys, F.explode(marks).alias("mark"))
-            .select(*keys, F.shiftright("mark", POSITION_BITS).alias("hash"),
-                    F.col("mark").bitwiseAND(F.lit(mask)).cast("int").alias(f"{prefix}_at")))
+def _fingerprints(table: DataFrame, side: str, words: Column, marks, size: int, *keys: str) -> DataFrame:
+    """One row for each fingerprint: its hash and, as the struct ``side``, where it is and what is around it.
+
+    ``at`` is its place in the text, and ``before`` how many of the words ``around`` precede it.
+    """
+    reach, mask = WINDOW - GRAM if size == WINDOW else 0, (1 << POSITION_BITS) - 1
+
+    def with_words(all_words: Column) -> Column:
+        def described(mark: Column) -> Column:
+            at = mark.bitwiseAND(F.lit(mask)).cast("int")
+            before = F.least(at, F.lit(reach))
+            return F.struct(F.shiftright(mark, POSITION_BITS).alias("hash"), F.struct(
+                at.alias("at"), before.alias("before"),
+                F.slice(all_words, at - before + 1, before + size).alias("around")).alias(side))
+        return F.transform(marks(all_words), described)
+
+    return table.select(*keys, F.inline(let(words, with_words)))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -75,54 +88,41 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     items = keep(benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                                  words_of(F.col("text")).alias("item_words"))
-                 .where(F.size("item_words") > 0).distinct()
-                 .withColumn("item", F.xxhash64("item_id", "item_words")))
-    short = [r[0] for r in items.select(F.size("item_words").alias("n")).where(F.col("n") < WINDOW)
+                                  words_of(F.col("text")).alias("words"))
+                 .where(F.size("words") > 0).distinct())
+    short = [r[0] for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW)
              .distinct().collect()]
 
     hits = None
     for size in [WINDOW, *sorted(short)]:
-        long_ = size == WINDOW
-        here = items.where(F.size("item_words") >= size if long_ else F.size("item_words") == size)
-        marks = winnowed if long_ else _all_grams(size)
-        wanted = keep(_fingerprints(here, "item", marks(F.col("item_words")), "item"))
-        body = let(words_of(F.col("text")), marks)
-        found = (_fingerprints(docs, "doc", body, "doc_id", "text_hash")
-                 .join(broadcast_if_small(wanted), "hash").drop("hash")
-                 .withColumn("size", F.lit(size)))
+        here = items.where(F.size("words") >= size if size == WINDOW else F.size("words") == size)
+        marks = winnowed if size == WINDOW else _all_grams(size)
+        wanted = keep(_fingerprints(here, "item", F.col("words"), marks, size, "item_id"))
+        found = (_fingerprints(docs, "doc", words_of(F.col("text")), marks, size, "doc_id", "text_hash")
+                 .join(broadcast_if_small(wanted, WANTED), "hash")
+                 .select("doc_id", "text_hash", "item_id", F.explode(_windows(F.col("doc"), F.col("item"), size))
+                         .alias("start"), F.lit(size).alias("size")))
         hits = found if hits is None else hits.unionByName(found)
 
-    # the hits of a document meet its words again in one row
-    hits = keep(hits.distinct().join(items, "item").groupBy(
-        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(F.collect_list(
-            F.struct("item_id", "item_words", "item_at", "doc_at", "size")).alias("hits")))
-    marked = docs.join(
-        hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left")
-    return marked.select("doc_id", words_of(F.col("text")).alias("words"), "hits").select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"),
-        F.explode(F.array(_extended(F.col("hits"), F.col("words")))).alias("windows")).select(
-        "doc_id", "n_words",
-        F.array_sort(F.array_distinct(F.filter(F.transform("windows", lambda w: w["item_id"]),
-                                               lambda i: i.isNotNull()))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(
-            "windows", lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1))))).alias("covered"))
-
-
-def _extended(hits: Column, words: Column) -> Column:
-    """All windows around the hits that agree word by word, as (item_id, start, size)."""
-    def around(hit: Column) -> Column:
-        back = F.when(hit["size"] == WINDOW, F.sequence(F.lit(0), F.lit(WINDOW - GRAM))).otherwise(
-            F.array(F.lit(0)))
-        same = F.filter(back, lambda k: (hit["doc_at"] >= k) & (hit["item_at"] >= k) & (
-            F.size(F.slice(words, F.greatest(hit["doc_at"] - k, F.lit(0)) + 1, hit["size"])) == hit["size"]) & (
-            F.slice(words, F.greatest(hit["doc_at"] - k, F.lit(0)) + 1, hit["size"])
-            == F.slice(hit["item_words"], F.greatest(hit["item_at"] - k, F.lit(0)) + 1, hit["size"])))
-        return F.transform(same, lambda k: F.struct(
-            hit["item_id"].alias("item_id"), (hit["doc_at"] - k).alias("start"), hit["size"].alias("size")))
-    return F.array_distinct(F.flatten(F.transform(
-        F.coalesce(hits, F.array().cast(
-            "array<struct<item_id:string,item_words:array<string>,item_at:int,doc_at:int,size:int>>")), around)))
+    found = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
+        F.array_sort(F.collect_set("item_id")).alias("items"),
+        F.collect_set(F.struct("start", "size")).alias("windows"))
+    places = F.array_sort(F.array_distinct(F.flatten(F.transform(
+        "windows", lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1)))))
+    return docs.select("doc_id", "text_hash", F.size(words_of(F.col("text"))).cast("bigint").alias("n_words")).join(
+        found.select("hit_id", "hit_hash", "items", places.alias("covered")),
+        F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left").select(
+        "doc_id", "n_words", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("covered", F.array().cast("array<int>")).alias("covered"))
+
+
+def _windows(doc: Column, item: Column, size: int) -> Column:
+    """Where in the document the windows around a common fingerprint start that agree word by word."""
+    def part(side: Column, back: Column) -> Column:
+        return F.slice(side["around"], side["before"] - back + 1, size)
+    same = F.filter(F.sequence(F.lit(0), F.least(doc["before"], item["before"])), lambda back: (
+        F.size(part(doc, back)) == size) & (part(doc, back) == part(item, back)))
+    return F.transform(same, lambda back: doc["at"] - back)
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
