@@ -23,13 +23,13 @@ GRAM = 5
 WANTED = 100_000     # most benchmark fingerprints that are broadcast; more are joined by a shuffle
 POSITION_BITS = 28   # a fingerprint holds its position in the low bits
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text, A-Z lower-cased; none for null."""
-    parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SEPARATORS)
-    return F.filter(parts, lambda w: w != "")
+def words_of(text: Column, lower: bool = True) -> Column:
+    """The words of a text, A-Z lower-cased unless only their number matters; none for null."""
+    text = F.coalesce(text, F.lit(""))
+    return F.array_remove(F.split(F.translate(text, UPPER, LOWER) if lower else text, SEPARATORS), "")
 
 
 def grams(words: Column, size: int) -> Column:
@@ -109,7 +109,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "size")).alias("windows"))
     places = F.array_sort(F.array_distinct(F.flatten(F.transform(
         "windows", lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1)))))
-    return docs.select("doc_id", "text_hash", F.size(words_of(F.col("text"))).cast("bigint").alias("n_words")).join(
+    return docs.select("doc_id", "text_hash", F.size(words_of(F.col("text"), lower=False)).cast("bigint").alias("n_words")).join(
         found.select("hit_id", "hit_hash", "items", places.alias("covered")),
         F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left").select(
         "doc_id", "n_words", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
