@@ -6,7 +6,9 @@ it.  Comparing all windows of all documents would be too much, so both sides kee
 few fingerprints: the least hash of five-word grams in each window.  Equal windows
 keep the same gram, hence every shared window is found, and each hit is then
 extended to the full window and compared word by word.  A fingerprint brings the
-few words around it along for that, so no text is shuffled.
+few words around it along for that, so no text is shuffled.  A rough map of the
+benchmark's fingerprints, of fixed size, spares most documents the winnowing: one
+without any gram on the map cannot share a fingerprint.
 
 Everything is an expression of DataFrame functions.
 """
@@ -22,6 +24,7 @@ WINDOW = 10
 GRAM = 5
 WANTED = 100_000     # most benchmark fingerprints that are broadcast; more are joined by a shuffle
 POSITION_BITS = 28   # a fingerprint holds its position in the low bits
+MAP_BITS = 19        # the rough map has 2**19 places
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -40,20 +43,51 @@ def grams(words: Column, size: int) -> Column:
         lambda i: F.shiftleft(F.xxhash64(F.slice(words, i + 1, size)), POSITION_BITS) + i)
 
 
-def _all_grams(size: int):
-    return lambda words: grams(words, size)
-
-
-def winnowed(words: Column) -> Column:
-    """The least gram of each full window, once for each place."""
+def least_grams(found: Column) -> Column:
+    """The least of the grams in each full window, once for each place."""
     inside = WINDOW - GRAM + 1
-    return let(grams(words, GRAM), lambda g: F.array_distinct(F.transform(
-        F.when(F.size(g) >= inside, F.sequence(F.lit(1), F.size(g) - inside + 1))
+    return F.array_distinct(F.transform(
+        F.when(F.size(found) >= inside, F.sequence(F.lit(1), F.size(found) - inside + 1))
         .otherwise(F.array().cast("array<int>")),
-        lambda i: F.array_min(F.slice(g, i, inside)))))
+        lambda i: F.array_min(F.slice(found, i, inside))))
+
+
+def fingerprints(words: Column, size: int, known: Column | None = None) -> Column:
+    """Winnowed grams for windows of ``WINDOW`` words, all grams for a smaller ``size``.
+
+    With ``known``, a rough map, those that are not on it are left out.
+    """
+    choose = least_grams if size == WINDOW else lambda found: found
+    if known is None:
+        return let(grams(words, GRAM if size == WINDOW else size), choose)
+
+    def on_map(mark: Column) -> Column:
+        first, second = _places(F.shiftright(mark, POSITION_BITS))
+        return _marked(known, first) & _marked(known, second)
+    return let(grams(words, GRAM if size == WINDOW else size), lambda found: F.when(
+        F.exists(found, on_map), F.filter(choose(found), on_map)).otherwise(F.array().cast("array<bigint>")))
+
+
+def _places(of: Column) -> tuple[Column, Column]:
+    """The two places of a fingerprint's hash on the rough map."""
+    return tuple(F.shiftright(of, n).bitwiseAND(F.lit((1 << MAP_BITS) - 1)).cast("int") for n in (0, 16))
+
+
+def _marked(known: Column, place: Column) -> Column:
+    return F.getbit(F.get(known, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63))) == 1
+
+
+def rough_map(wanted: DataFrame) -> Column:
+    """A constant list of 64-bit numbers that has a bit set at both places of every ``hash``."""
+    place = F.col("place")
+    bits = (wanted.select(F.explode(F.array(*_places(F.col("hash")))).alias("place"))
+            .groupBy(F.shiftright(place, 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, place & 63))").alias("bits")))
+    numbers = dict(bits.collect())
+    return F.split(F.lit(",".join(str(numbers.get(i, 0)) for i in range(1 << MAP_BITS - 6))), ",").cast("array<bigint>")
 
 
-def _fingerprints(table: DataFrame, side: str, words: Column, marks, size: int, *keys: str) -> DataFrame:
+def _located(table: DataFrame, side: str, words: Column, size: int, known: Column | None, *keys: str) -> DataFrame:
     """One row for each fingerprint: its hash and, as the struct ``side``, where it is and what is around it.
 
     ``at`` is its place in the text, and ``before`` how many of the words ``around`` precede it.
@@ -67,7 +101,7 @@ def _fingerprints(table: DataFrame, side: str, words: Column, marks, size: int,
             return F.struct(F.shiftright(mark, POSITION_BITS).alias("hash"), F.struct(
                 at.alias("at"), before.alias("before"),
                 F.slice(all_words, at - before + 1, before + size).alias("around")).alias(side))
-        return F.transform(marks(all_words), described)
+        return F.transform(fingerprints(all_words, size, known), described)
 
     return table.select(*keys, F.inline(let(words, with_words)))
 
@@ -96,9 +130,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = None
     for size in [WINDOW, *sorted(short)]:
         here = items.where(F.size("words") >= size if size == WINDOW else F.size("words") == size)
-        marks = winnowed if size == WINDOW else _all_grams(size)
-        wanted = keep(_fingerprints(here, "item", F.col("words"), marks, size, "item_id"))
-        found = (_fingerprints(docs, "doc", words_of(F.col("text")), marks, size, "doc_id", "text_hash")
+        wanted = keep(_located(here, "item", F.col("words"), size, None, "item_id"))
+        found = (_located(docs, "doc", words_of(F.col("text")), size, rough_map(wanted), "doc_id", "text_hash")
                  .join(broadcast_if_small(wanted, WANTED), "hash")
                  .select("doc_id", "text_hash", "item_id", F.explode(_windows(F.col("doc"), F.col("item"), size))
                          .alias("start"), F.lit(size).alias("size")))
