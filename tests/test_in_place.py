@@ -9,6 +9,7 @@ from weatherlake.functions.json_values import as_double, whole_json
 from weatherlake.lake import Lake
 from weatherlake.operators import documents
 from weatherlake.plans import load, transform
+from weatherlake.streaming.load_stream import load_batch
 from weatherlake.streaming.transform_stream import transform_batch
 
 UTC = dt.timezone.utc
@@ -73,6 +74,22 @@ def test_stream_batch_after_a_load_is_seen(owned):
     assert owned.read("transform_status").where("status_date = '2025-01-05'").count() == 1
 
 
+def test_batch_boundaries_do_not_change_a_stream_load(spark, data_dir):
+    """Files loaded newest first, in two batches, give the raw table of one batch."""
+    files = spark.read.parquet(f"{data_dir}/sf0.001/landing_files.parquet")
+    middle = files.selectExpr("percentile_approx(unix_micros(modification_time), 0.5)").first()[0]
+    late = F.unix_micros("modification_time") > middle
+    found = []
+    for batches in ([files], [files.where(late), files.where(~late)]):
+        lake = Lake.scratch(spark, seed=f"{data_dir}/sf0.001", label="test-batches")
+        for i, batch in enumerate(batches):
+            load_batch(lake, batch, i)
+        found.append((load.current_raw(lake).drop("ingestion_timestamp"),
+                      lake.read("file_ledger").drop("load_timestamp")))
+    for one, two in zip(*found):
+        assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0
+
+
 def test_an_emptied_partition_is_cleared(spark):
     lake = Lake.scratch(spark, label="test-emptied")
     rows = spark.sql("select id, date_add(date'2024-12-01', cast(id as int)) as day from range(3)")

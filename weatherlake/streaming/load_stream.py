@@ -2,10 +2,12 @@
 
 A file stream (``binaryFile`` over the landing folder, or any stream of
 landing-file rows) is processed in micro-batches; each batch runs the load
-rules (route, hash, skip unchanged, validate, normalise, upsert) against the
-raw table and file ledger as they stand.  Progress lives in the stream's
-checkpoint and in the ledger, so a restart processes only new files, and a
-batch that is re-run after a failure rewrites the same keys (no duplicates).
+rules (route, hash, skip unchanged, validate, normalise, upsert).  The result does
+not depend on how files fall into batches: a file is unchanged if the ledger held
+its hash before the stream began, and a later batch replaces a document only by
+one from a newer file.  Progress lives in the stream's checkpoint, so a restart
+processes only new files, and a batch that is re-run after a failure rewrites the
+same keys (no duplicates).
 """
 
 from __future__ import annotations
@@ -19,6 +21,11 @@ from weatherlake.plans import load
 from weatherlake.sources.landing import landing_scan
 
 
+LEDGER_BEFORE = "stream_ledger_before"   # the file ledger as it stood when the stream began
+NEWEST_FILES = "stream_newest_files"     # the file that each key was last loaded from by the stream
+KEY = ["data_timestamp", "data_type", "parameter"]
+
+
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to stop a stream part-way."""
 
@@ -37,15 +44,24 @@ def load_batch(lake: Lake, files: DataFrame, batch_id: int) -> None:
     spark = lake.spark
     run_ts = spark.range(1).select(F.current_timestamp()).first()[0]
     scan = landing_scan(files.select("path", "modification_time", "length", "content"))
-    # materialised before anything is written: both depend on the ledger being replaced
+    if not lake.owns(LEDGER_BEFORE):
+        lake.write(lake.read("file_ledger"), LEDGER_BEFORE)
     assessed = load.assess_files(scan, lake.read("feed_registry"),
-                                 lake.read("file_ledger")).checkpoint(eager=True)
-    won = load.winners(assessed).checkpoint(eager=True)
+                                 lake.read(LEDGER_BEFORE)).checkpoint(eager=True)
+    won = load.winners(assessed).select("*", F.struct("modification_time", "path").alias("version"))
+    newest = won.select(*KEY, "version")
+    if lake.owns(NEWEST_FILES):
+        earlier = lake.read(NEWEST_FILES)
+        won = (won.join(earlier.withColumnRenamed("version", "earlier"), KEY, "left")
+               .where("earlier is null or version >= earlier").drop("earlier"))
+        newest = earlier.unionByName(newest).groupBy(*KEY).agg(F.max("version").alias("version"))
+    won = won.drop("version").checkpoint(eager=True)
     outcomes = load.file_outcomes_of(assessed, won).checkpoint(eager=True)
     load.write_raw_upsert(lake, won, run_ts)
     lake.write(ledgers.file_ledger_upsert(lake.read("file_ledger"), won, run_ts), "file_ledger")
     lake.append(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
                 .withColumn("batch_id", F.lit(batch_id)), "quarantine")
+    lake.write(newest, NEWEST_FILES)
 
 
 def run_load_stream(lake: Lake, files: DataFrame, checkpoint: str,
