@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.tables import fold, read_table
+from weatherlake.llm.tables import fold, keep, read_table
 from weatherlake.llm.words import slices, word_spans
 
 TRAINING_DOCUMENTS = 5_000   # about as many labelled documents are used, whatever the corpus holds
@@ -148,9 +148,9 @@ def fit(docs: DataFrame) -> tuple[list[str], Weights]:
     """Learn from the columns ``text`` and ``lang``; rows without either are skipped."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     share = TRAINING_DOCUMENTS / max(1, docs.count())
-    counts = (docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000)
-              .mapInArrow(_words_by_language, "lang string, word binary, n bigint")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    counts = keep(docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000)
+                  .mapInArrow(_words_by_language, "lang string, word binary, n bigint")
+                  .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
     table: dict[bytes, np.ndarray] = {}
     for k, name in enumerate(languages):
