@@ -223,6 +223,8 @@ def test_personal_data_patterns():
     assert found == [("phone", "+1 (911) 555-1477"), ("email", "a.b@mail.example.com"), ("ip", "10.20.30.40"),
                      ("card", "4111 1111 1111 1111")]
     assert private.pattern_spans("a" * 200_000 + "@") == []
+    zeros = "0" * 5_000   # made up: longer than a number that Python reads from text
+    assert private.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.2.3.4") == [("ip", 0, 5_007)]
 
 
 def test_messages_on_a_tree_give_exact_probabilities():

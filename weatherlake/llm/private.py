@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data by start, then kind."""
     spans = list(_emails(text))
     spans += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and _luhn(digits):
