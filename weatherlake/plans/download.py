@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.lake import Lake
@@ -58,6 +58,15 @@ def landing_sink(lake: Lake, landing_root: str | None = None) -> DataFrame:
     return landed
 
 
+def known_requests(spark: SparkSession, registry: DataFrame, start: dt.date, end: dt.date,
+                   feeds: list[str] | None) -> tuple[DataFrame, list[str]]:
+    """The (feed, day) grid to ask for, and the requested names that no feed has, which are logged."""
+    unknown = sorted(r[0] for r in ledgers.unknown_feeds(spark, registry, feeds).collect())
+    if unknown:
+        log.warning("unknown feeds dropped: %s", ", ".join(unknown))
+    return ledgers.request_grid(spark, registry, start, end, feeds), unknown
+
+
 def download_period(lake: Lake, start: dt.date, end: dt.date, feeds: list[str] | None,
                     force: bool, run_ts: dt.datetime,
                     landing_root: str | None = None) -> tuple[DataFrame, dict[str, int]]:
@@ -65,10 +74,7 @@ def download_period(lake: Lake, start: dt.date, end: dt.date, feeds: list[str] |
     spark = lake.spark
     registry = lake.read("feed_registry")
     ledger = lake.read("download_ledger")
-    unknown = [r[0] for r in ledgers.unknown_feeds(spark, registry, feeds).collect()]
-    if unknown:
-        log.warning("unknown feeds dropped: %s", ", ".join(sorted(unknown)))
-    grid = ledgers.request_grid(spark, registry, start, end, feeds)
+    grid, unknown = known_requests(spark, registry, start, end, feeds)
     pending = ledgers.pending_requests(grid, ledger, force).checkpoint(eager=True)
     landed = (landing_documents(lake.read("api_pages"), registry)
               .join(pending, ["parameter", "source_date"], "left_semi")

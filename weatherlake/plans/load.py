@@ -10,6 +10,7 @@ ledger after it, so a crash in between only causes a harmless reload.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from weatherlake.operators.validate import check_documents, spread
 from weatherlake.sources.landing import file_date, landing_scan
 from weatherlake.functions.json_values import day_start_utc
 
+log = logging.getLogger(__name__)
+
 OUTCOME_COLUMNS = ["path", "parameter", "outcome"]
 
 
@@ -97,10 +100,21 @@ def load_inputs(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
             lake.read("file_ledger"))
 
 
-def file_outcomes(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+def quarantine(lake: Lake, outcomes: DataFrame, run_ts: dt.datetime) -> None:
+    """Add the rejected files, the reasons and the time of the run to the quarantine table."""
+    lake.append(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
+                .withColumn("run_ts", F.lit(run_ts).cast("timestamp")), "quarantine")
+
+
+def file_outcomes(lake: Lake, start: dt.date, end: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
+    """What a load of [start, end] makes of each file; with ``run_ts`` rejected files are put in quarantine."""
     scan, registry, ledger = load_inputs(lake)
     assessed = assess_files(scan, registry, ledger, start, end)
-    return file_outcomes_of(assessed, winners(assessed)).select(*OUTCOME_COLUMNS)
+    outcomes = file_outcomes_of(assessed, winners(assessed))
+    if run_ts is not None:
+        outcomes = outcomes.checkpoint(eager=True)
+        quarantine(lake, outcomes, run_ts)
+    return outcomes.select(*OUTCOME_COLUMNS)
 
 
 def raw_upsert(lake: Lake, run_ts: dt.datetime, start: dt.date | None = None,
@@ -136,8 +150,7 @@ def load_raw_files(lake: Lake, start: dt.date, end: dt.date, run_ts: dt.datetime
     outcomes = file_outcomes_of(assessed, won).checkpoint(eager=True)
     write_raw_upsert(lake, won, run_ts)
     lake.write(new_ledger, "file_ledger")
-    lake.write(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
-               .withColumn("run_ts", F.lit(run_ts).cast("timestamp")), "quarantine")
+    quarantine(lake, outcomes, run_ts)
     lake.write(outcomes.groupBy("outcome").count(), "load_report")
     return won.select("data_timestamp", "data_type", "parameter",
                       F.col("file_date").alias("source_date"),
@@ -152,4 +165,5 @@ def clear_raw(lake: Lake) -> DataFrame:
         table = lake.read(name)
         counts.append((name, table.count()))
         lake.write(table.limit(0), name)
+    log.info("rows removed: %s", dict(counts))
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint")

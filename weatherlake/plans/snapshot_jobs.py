@@ -52,8 +52,8 @@ def _scan(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def request_grid(spark: SparkSession, lake_dir: str) -> DataFrame:
     registry = _snapshot(spark, lake_dir).read("feed_registry")
-    return ledgers.request_grid(spark, registry, RUN.download_start, RUN.download_end,
-                                RUN_2024_12_09_REQUEST)
+    return dl.known_requests(spark, registry, RUN.download_start, RUN.download_end,
+                             RUN_2024_12_09_REQUEST)[0]
 
 
 def pending_requests(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def file_ledger_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def file_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return load.file_outcomes(_snapshot(spark, lake_dir), RUN.load_start, RUN.load_end)
+    return load.file_outcomes(_work(spark, lake_dir, "outcomes"), RUN.load_start, RUN.load_end, RUN.load_ts)
 
 
 def load_raw_files(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -247,7 +247,10 @@ def areas(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return constraints.enforce_constraints(constraints.flattened_facts(_docs(spark, lake_dir)))
+    violations = constraints.enforce_constraints(
+        constraints.flattened_facts(_docs(spark, lake_dir))).checkpoint(eager=True)
+    transform.keep_rejects(_work(spark, lake_dir, "constraints"), violations, RUN.transform_started)
+    return violations
 
 
 def surrogate_key(spark: SparkSession, lake_dir: str) -> DataFrame:

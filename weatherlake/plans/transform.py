@@ -104,6 +104,11 @@ def touched_partitions(existing: DataFrame, usable: DataFrame) -> DataFrame:
     return existing.join(F.broadcast(days), "event_date", "left_semi")
 
 
+def keep_rejects(lake: Lake, violations: DataFrame, run_ts: dt.datetime) -> None:
+    """Add broken table rules and the time of the run to the rejects table."""
+    lake.append(violations.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), "rejects")
+
+
 def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished: dt.datetime,
                    rebuild: bool = False, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Transform the given days (a frame of ``status_date``); return (status ledger, counts).
@@ -129,7 +134,7 @@ def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished:
                          "source_date", "left_semi")
     flat = {k: v.persist() for k, v in constraints.flattened_facts(day_docs).items()}
     violations = constraints.enforce_constraints(flat).checkpoint(eager=True)
-    lake.write(violations.withColumn("run_ts", F.lit(started).cast("timestamp")), "rejects")
+    keep_rejects(lake, violations, started)
     bad = constraints.failed_days(violations)
     counts = []
     for name in FACT_TABLES:

@@ -59,8 +59,7 @@ def load_batch(lake: Lake, files: DataFrame, batch_id: int) -> None:
     outcomes = load.file_outcomes_of(assessed, won).checkpoint(eager=True)
     load.write_raw_upsert(lake, won, run_ts)
     lake.write(ledgers.file_ledger_upsert(lake.read("file_ledger"), won, run_ts), "file_ledger")
-    lake.append(outcomes.where(F.col("outcome").isin("invalid", "unsupported_feed"))
-                .withColumn("batch_id", F.lit(batch_id)), "quarantine")
+    load.quarantine(lake, outcomes, run_ts)
     lake.write(newest, NEWEST_FILES)
 
 
