@@ -227,6 +227,26 @@ def test_personal_data_patterns():
     assert private.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.2.3.4") == [("ip", 0, 5_007)]
 
 
+def test_personal_data_side_by_side(spark):
+    # made up for the test: no real person's data
+    cards, phone, ip = ("4111111111111111", "5500005555555559", "4012 8888 8888 1881"), "+1 (911) 555-1477", "190.137.223.204"
+    rows = [(k, f"{prose(k, 20)} {CONTACTS}") for k in range(30)]
+    rows += [(100, f"ab {cards[0]} {cards[1]} cd"), (101, f"ab {phone} {ip} cd"), (102, f"{cards[2]} {cards[2]}"),
+             (103, f"{phone} {cards[0]}"), (104, f"{ip} {cards[0]}"), (105, "4111111111111112 5500005555555558"),
+             (106, " ".join(map(str, range(1900, 2020))))]
+    texts = dict(rows)
+    for docs in (rows, rows[30:]):   # with and without examples to learn from
+        found = {r.doc_id: sorted((s.start, s.kind, texts[r.doc_id][s.start:s.end]) for s in r.found + r.added)
+                 for r in private.personal_data(table(spark, docs)).collect()}
+        items = {d: [s[1:] for s in spans] for d, spans in found.items()}
+        assert items[100] == [("card", cards[0]), ("card", cards[1])]
+        assert items[101] == [("phone", phone), ("ip", ip)]
+        assert items[102] == [("card", cards[2])] * 2
+        assert items[103] == [("phone", phone), ("card", cards[0])]
+        assert items[104] == [("ip", ip), ("card", cards[0])]
+        assert items[105] == items[106] == []
+
+
 def test_messages_on_a_tree_give_exact_probabilities():
     rng, n = np.random.default_rng(3), private.LABELS
     model = private.Field(rng.normal(size=(private.FEATURES, n)), rng.normal(size=(n, n)), rng.normal(size=(n, n)))

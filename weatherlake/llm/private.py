@@ -7,6 +7,10 @@ Neighbouring tokens share a potential, and so do distant tokens of a document
 that are equal or hold the same digits, so that all mentions of one number tend
 to get one label.  Loopy message passing gives the probabilities.
 
+Where two items stand side by side, a pattern can match both at once and reject
+them as too long.  The well-formed items within such a match are features of the
+field, by checksum and number of digits, and count as found when it learns.
+
 The field is trained on what the patterns find in a sample of documents.  Its
 spans are added to those of the patterns and never replace them.
 """
@@ -31,6 +35,7 @@ LABELS = len(KINDS) + 1            # 0 is none
 FEATURES = 4096
 TRAINING_DOCUMENTS = 5_000         # about as many documents are used, whatever the corpus holds
 SURE = 0.9                         # least probability of a span that is added
+WELL_FORMED = 6.0                  # weight of a well-formed item before anything is learned
 TRAINING_STEPS, ROUNDS = 120, 6
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -39,6 +44,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[0-9@]\S*")
+CARD_GROUPS = ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4))
+OTHER_GROUPS = 2                   # short numbers that may stand beside cards written in groups
 EDGES = ".,;:!?\"'*#$%&|[]{}<>"
 
 Span = tuple[str, int, int]
@@ -74,21 +81,71 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _cards_within(match: re.Match) -> list[Span]:
+    """The cards in a row of digit groups that is no card as a whole: those that cover most groups."""
+    groups = [(match.start() + g.start(), match.start() + g.end(), g[0]) for g in re.finditer("[0-9]+", match[0])]
+    sizes = [len(g[2]) for g in groups]
+    best, step = [0] * (len(groups) + 1), [0] * len(groups)
+    for i in reversed(range(len(groups))):
+        best[i] = best[i + 1]
+        for n in [1] * (12 <= sizes[i] <= 19) + [len(c) for c in CARD_GROUPS if tuple(sizes[i:i + len(c)]) == c]:
+            if n + best[i + n] > best[i] and _luhn("".join(g[2] for g in groups[i:i + n])):
+                best[i], step[i] = n + best[i + n], n
+    cards, i = [], 0
+    while i < len(groups):
+        # a long list of short numbers passes the checksum here and there by chance
+        if step[i] == 1 or step[i] and len(groups) - best[0] <= OTHER_GROUPS:
+            cards.append(("card", groups[i][0], groups[i + step[i] - 1][1]))
+        i += max(1, step[i])
+    return cards
+
+
+def swallowed_spans(text: str, found: list[Span]) -> list[Span]:
+    """Well-formed cards and phones within longer matches that the patterns reject, by start."""
+    taken = lambda start, end, spans: any(a < end and b > start for _, a, b in spans)
+    spans: list[Span] = []
+    for m in CARD.finditer(text):
+        if m.end() - m.start() > 12 and ("card", *m.span()) not in found:
+            spans += [s for s in _cards_within(m) if not taken(*s[1:], found)]
+    for m in PHONE.finditer(text):
+        if sum(c.isdigit() for c in m[0]) > 15:
+            # as many whole words as can belong to one number, up to the next item
+            end, digits = 0, 0
+            for word in re.finditer(r"\S+", m[0]):
+                digits += sum(c.isdigit() for c in word[0])
+                if digits > 15 or taken(m.start() + word.start(), m.start() + word.end(), found + spans):
+                    break
+                end = m.start() + word.start() + len(word[0].rstrip("().-")) if digits >= 9 else 0
+            if end:
+                spans.append(("phone", m.start(), end))
+    return sorted(spans, key=lambda s: s[1])
+
+
 @dataclass
 class Graph:
     """Tokens of several documents and the pairs that share a potential."""
     spans: np.ndarray      # (tokens, 3): document, start, end
-    features: np.ndarray   # (tokens, 4)
+    features: np.ndarray   # (tokens, features of each)
     chain: np.ndarray      # (pairs, 2): neighbours in a text
     skip: np.ndarray       # (pairs, 2): a token and the last one like it
     labels: np.ndarray     # what the patterns say
+    within: np.ndarray | None = None               # labels of items within rejected matches
+    items: list[list[Span]] | None = None          # these items, by document
+
+
+def _label(spans: list[Span], first: int, start: int, end: int) -> tuple[int, int]:
+    """The label of the token from ``start`` to ``end``, and the first span that does not end before it."""
+    while first < len(spans) and spans[first][2] <= start:
+        first += 1
+    return next((KINDS.index(s[0]) + 1 for s in spans[first:first + 4] if s[1] < end and s[2] > start), 0), first
 
 
 def build_graph(texts: list[str], found: list[list[Span]]) -> Graph:
-    tokens, features, chain, skip, labels = [], [], [], [], []
+    tokens, features, chain, skip, labels, within, items = [], [], [], [], [], [], []
     for doc, (text, spans) in enumerate(zip(texts, found)):
         last: dict[str, int] = {}
-        done, k = 0, 0
+        done, k, j = 0, 0, 0
+        items.append(swallowed_spans(text, spans) if TOKEN.search(text) else [])
         for m in TOKEN.finditer(text):
             start, end = m.span()
             while start > done and not text[start - 1].isspace():
@@ -101,8 +158,12 @@ def build_graph(texts: list[str], found: list[list[Span]]) -> Graph:
             here, shape = len(tokens), re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core[:40]))
             brief = re.sub(r"(.)\1+", r"\1", shape)
             tokens.append((doc, start, start + len(core)))
-            features.append([crc32(f"{n}{x}".encode()) % FEATURES for n, x in enumerate(
-                (shape, brief, f"{brief[:2]}{min(len(core), 40)}", "@" in core))])
+            label, k = _label(spans, k, start, start + len(core))
+            inner, j = _label(items[doc], j, start, start + len(core))
+            labels.append(label)
+            within.append(0 if label else inner)
+            features.append([crc32(f"{n}{x}".encode()) % (FEATURES - LABELS) for n, x in enumerate(
+                (shape, brief, f"{brief[:2]}{min(len(core), 40)}", "@" in core))] + [FEATURES - LABELS + (label or inner)])
             if here and tokens[here - 1][0] == doc and not gap.strip():
                 chain.append((here - 1, here))
             digits = re.sub(r"[^0-9]", "", core)
@@ -110,13 +171,9 @@ def build_graph(texts: list[str], found: list[list[Span]]) -> Graph:
                 if key in last and last[key] != here - 1:
                     skip.append((last[key], here))
                 last[key] = here
-            while k < len(spans) and spans[k][2] <= start:
-                k += 1
-            labels.append(next((KINDS.index(s[0]) + 1 for s in spans[k:k + 4] if s[1] < start + len(core)
-                                and s[2] > start), 0))
     pairs = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
-    return Graph(np.array(tokens, dtype=np.int64).reshape(-1, 3), np.array(features, dtype=np.int64).reshape(-1, 4),
-                 pairs(chain), pairs(skip), np.array(labels, dtype=np.int64))
+    return Graph(np.array(tokens, dtype=np.int64).reshape(-1, 3), np.array(features, dtype=np.int64).reshape(-1, 5),
+                 pairs(chain), pairs(skip), np.array(labels, dtype=np.int64), np.array(within, dtype=np.int64), items)
 
 
 @dataclass
@@ -158,10 +215,12 @@ def fit(docs: DataFrame) -> Field:
     texts = (docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000)
              .toArrow().column("text").to_pylist())
     graph = build_graph(texts, [pattern_spans(t) for t in texts])
-    field = Field(np.zeros((FEATURES, LABELS)), np.zeros((LABELS, LABELS)), 0.5 * np.eye(LABELS))
+    known = np.zeros((FEATURES, LABELS))   # what holds for kinds that the sample lacks
+    known[FEATURES - LABELS + 1:, 1:] = WELL_FORMED * np.eye(LABELS - 1)
+    field = Field(known.copy(), np.zeros((LABELS, LABELS)), 0.5 * np.eye(LABELS))
     if not len(graph.labels):
         return field
-    true, pairs = np.eye(LABELS)[graph.labels], np.concatenate((graph.chain, graph.skip))
+    true, pairs = np.eye(LABELS)[graph.labels + graph.within], np.concatenate((graph.chain, graph.skip))
     true_pairs = true[pairs[:, 0]][:, :, None] * true[pairs[:, 1]][:, None, :]
     squares = [np.full_like(x, 1e-8) for x in (field.weights, field.chain, field.skip)]
     for _ in range(TRAINING_STEPS):
@@ -169,16 +228,19 @@ def fit(docs: DataFrame) -> Field:
         rise = np.zeros_like(field.weights)
         np.add.at(rise, graph.features.ravel(), np.repeat(true - one, graph.features.shape[1], axis=0))
         miss, n = true_pairs - two, len(graph.chain)
-        for k, (x, g) in enumerate(((field.weights, rise), (field.chain, miss[:n].sum(axis=0)),
-                                    (field.skip, miss[n:].sum(axis=0)))):
-            g = g - 0.02 * x
+        for k, (x, g, rest) in enumerate(((field.weights, rise, known), (field.chain, miss[:n].sum(axis=0), 0),
+                                          (field.skip, miss[n:].sum(axis=0), 0))):
+            g = g - 0.02 * (x - rest)
             squares[k] += g * g
             x += 0.3 * g / np.sqrt(squares[k])
     return field
 
 
 def added_spans(field: Field, texts: list[str], found: list[list[Span]]) -> list[list[Span]]:
-    """What the random field finds beside the patterns' spans; equal neighbours form one span."""
+    """What the random field finds beside the patterns' spans.
+
+    Well-formed items keep their own bounds; other equal neighbours form one span.
+    """
     graph = build_graph(texts, found)
     more: list[list[Span]] = [[] for _ in texts]
     if not len(graph.labels):
@@ -188,6 +250,10 @@ def added_spans(field: Field, texts: list[str], found: list[list[Span]]) -> list
     for i in np.flatnonzero((label > 0) & (chance.max(axis=1) >= SURE) & (graph.labels == 0)).tolist():
         doc, start, end = graph.spans[i].tolist()
         kind = KINDS[label[i] - 1]
+        if graph.within[i] == label[i]:
+            more[doc] += [s for s in graph.items[doc]
+                          if s[0] == kind and s[1] < end and s[2] > start and s not in more[doc][-4:]]
+            continue
         if last == i - 1 and i in joined and more[doc] and more[doc][-1][0] == kind:
             start = more[doc].pop()[1]
         more[doc].append((kind, start, end))
