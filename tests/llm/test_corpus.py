@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,33 @@ def test_a_large_group_is_compared_in_parts(spark, monkeypatch):
     assert {r.component_id for r in minhash.near_duplicates(table(spark, rows)).collect()} == {0}
 
 
+def test_many_short_near_copies_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CELL_CLASSES", 20, raising=False)
+    link = minhash._link
+
+    def bounded(percent):
+        def compare(cell):
+            assert len(cell) < 100, "too many texts in one task"
+            return link(percent)(cell)
+        return compare
+    monkeypatch.setattr(minhash, "_link", bounded)
+    words = prose(2, 60).split()
+    rows = [(60 * j + k, " ".join(words[:k] + [f"changed{j}"] + words[k + 1:])) for j in range(5) for k in range(60)]
+    assert {r.component_id for r in minhash.near_duplicates(table(spark, rows)).collect()} == {0}
+
+
+def test_linked_pairs_of_many_short_sets_need_little_memory():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.append(np.arange(19), rng.integers(100, 10**6))).astype(np.uint64) for _ in range(2_500)]
+    sets += [np.arange(10**7 + 20 * k, 10**7 + 20 * k + 20).astype(np.uint64) for k in range(2_500)]
+    tracemalloc.start()
+    a, b = minhash.linked_pairs(sets, 90)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(a) == 2_500 * 2_499 // 2 and b.max() < 2_500   # 19 of 21 shared
+    assert peak < 400e6
+
+
 def test_every_coordinate_of_a_sketch_is_filled_and_estimates_similarity():
     a = np.random.default_rng(1).integers(0, 1 << 62, 3000).astype(np.uint64)
     rows = minhash.sketch([a[:1], a[:2000], a[500:2500]], 1024)

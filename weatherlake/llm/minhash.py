@@ -32,6 +32,8 @@ from weatherlake.llm.words import mix, slices, word_ids
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 5      # a pair of similarity 0.85 misses all bands once in 10**8 pairs
 CELL_SHINGLES = 250_000       # shingles of one chunk of a large group
+CELL_CLASSES = 2_000          # and its classes, which short texts reach first
+BLOCK = 1_024                 # classes compared with all others at once
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -120,24 +122,33 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     n = len(sets)
     size = np.array([len(s) for s in sets], dtype=np.int64)
     if n == 2:
-        common = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
-    else:
-        values, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(n), size)
-        shared = seen[column] > 1
-        place = np.cumsum(seen > 1)[column[shared]] - 1
-        row = row[shared]
-        order = np.argsort(place, kind="stable")
-        row, place = row[order], place[order]
-        common = np.zeros((n, n), np.float32)
-        for at in range(0, int(place[-1]) + 1 if len(place) else 0, 2048):
-            lo, hi = np.searchsorted(place, [at, at + 2048])
-            block = np.zeros((n, 2048), np.float32)
-            block[row[lo:hi], place[lo:hi] - at] = 1
-            common += block @ block.T
-    common = np.rint(common).astype(np.int64)
-    union = size[:, None] + size[None, :] - common
-    return np.nonzero(np.triu(100 * common >= percent * union, 1))
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        linked = 100 * common >= percent * (size.sum() - common)
+        return np.zeros(int(linked), np.int64), np.ones(int(linked), np.int64)
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = seen[column] > 1
+    row, place = np.repeat(np.arange(n), size)[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
+    first, second = [], []
+    for start in range(0, n, BLOCK):   # these rows with themselves and all later ones
+        at = np.searchsorted(row, start)
+        rows, places = row[at:] - start, place[at:]
+        own = np.zeros(int((seen > 1).sum()), bool)
+        own[places[:np.searchsorted(rows, BLOCK)]] = True
+        rows, places = rows[own[places]], (np.cumsum(own) - 1)[places[own[places]]]
+        order = np.argsort(places, kind="stable")
+        rows, places = rows[order], places[order]
+        common = np.zeros((min(BLOCK, n - start), n - start), np.float32)
+        for left in range(0, int(own.sum()), 2048):
+            lo, hi = np.searchsorted(places, [left, left + 2048])
+            part = np.zeros((n - start, min(2048, int(own.sum()) - left)), np.float32)
+            part[rows[lo:hi], places[lo:hi] - left] = 1
+            common += part[:BLOCK] @ part.T
+        common = np.rint(common).astype(np.int64)
+        union = size[start:start + BLOCK, None] + size[None, start:] - common
+        a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
+        first.append(a + start)
+        second.append(b + start)
+    return np.concatenate(first), np.concatenate(second)
 
 
 def _link(percent: int):
@@ -194,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("text").mapInArrow(_full_sets, "class binary, shingles array<bigint>"))
 
     parts = groups.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("parts"))
+        F.ceil(F.greatest(F.sum("n_shingles") / CELL_SHINGLES, F.count("*") / CELL_CLASSES)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     cells = (groups.join(parts, "hub").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
