@@ -217,6 +217,18 @@ def test_edited_fingerprints(spark):
     assert spots.half_edited(table(spark, [])).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    start, end = prose(31, 40), prose(32, 40)   # no word of these is a common one
+    texts = [start, start + " " + end, start + " " + prose(33, 40), "the " + start + " of " + end,
+             "the " + start + " of " + prose(33, 40), "bala dela fila gola", "bala dela fila kula", "bala", "", "the cat of"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: set(r.s) for r in rows.select("doc_id", spots.spots(F.col("text")).alias("s")).collect()}
+    assert len({frozenset(found[k]) for k in range(7)}) == 7
+    assert all(found.values())
+    assert len(found[1]) > 70 and 0.25 < len(found[1] & found[2]) / len(found[1] | found[2]) < 0.45
+    assert len(found[3] - found[4]) > 20
+
+
 def test_language_model_is_a_probability_over_all_texts(spark):
     rows = [(k, prose(k, 3 + k % 9)) for k in range(300)] + [(1000, None), (1001, ""), (1002, "unseen"), (1003, LONG)]
     found = {r.doc_id: r for r in markov.score_texts(table(spark, rows), fold("doc_id", 10) == 0).collect()}

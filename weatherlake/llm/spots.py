@@ -3,7 +3,9 @@
 Common words (anchors) are spread evenly through prose and rare in page
 furniture, so the content words right after them tell texts apart.  Each anchor
 gives one signature, the hash of the next three content words; a fingerprint is
-the set of a text's signatures.  Fingerprints are compared by the Jaccard
+the set of a text's signatures.  Where no anchor came for some words, as in tables,
+code and other languages, every word gives a signature until the next anchor.
+Fingerprints are compared by the Jaccard
 similarity of these sets, and sets whose sizes alone rule out the least
 similarity of interest are not compared at all.
 
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.tables import keep, read_table
+from weatherlake.llm.tables import keep, let, read_table
 
 # Frequent function words of English, German, French and Spanish.
 ANCHORS = ("the of and to in is that it for on was be as with by this are at from have "
@@ -23,6 +25,7 @@ ANCHORS = ("the of and to in is that it for on was be as with by this are at fro
            "le la les et un une du que qui dans est pour pas par sur au avec "
            "el los las y en del se con por para su lo al de a").split()
 CHAIN = 3
+GAP = 12       # content words after an anchor that need no signatures of their own
 LEAST = 0.05   # likeness below this is taken as none
 
 
@@ -33,10 +36,20 @@ def spots(text: Column) -> Column:
     marked = F.regexp_replace(F.concat(F.lit(f" {ANCHORS[0]} "), plain, F.lit(" ")),
                               f"(?<= )(?:{'|'.join(ANCHORS)}) +", "+")
     words = F.filter(F.split(marked, " +"), lambda w: w != "")
-    chains = F.transform(F.array(words), lambda ws: F.transform(
-        F.filter(F.sequence(F.lit(1), F.size(ws)), lambda i: F.startswith(F.element_at(ws, i), F.lit("+"))),
-        lambda i: F.hash(F.slice(ws, i, CHAIN))))
-    return F.sort_array(F.array_distinct(F.element_at(chains, 1)))
+
+    def places(ws: Column) -> Column:
+        after = F.filter(F.sequence(F.lit(1), F.size(ws)), lambda i: F.startswith(F.element_at(ws, i), F.lit("+")))
+        return let(after, lambda at: F.concat(at, unmarked(at, F.size(ws))))
+
+    def unmarked(at: Column, n: Column) -> Column:
+        """The places more than GAP words behind the last anchor; in a text without any, all but the first."""
+        gap = F.when(F.size(at) > 1, GAP).otherwise(1)
+        ends = F.concat(F.slice(at, F.lit(2), F.size(at)), F.array(n + 1))
+        return F.flatten(F.filter(F.zip_with(at, ends, lambda a, end: F.when(
+            end - a > gap, F.sequence(a + gap, end - 1))), lambda x: x.isNotNull()))
+
+    chains = let(words, lambda ws: F.transform(places(ws), lambda i: F.hash(F.slice(ws, i, CHAIN))))
+    return F.sort_array(F.array_distinct(chains))
 
 
 def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
