@@ -324,6 +324,14 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language.identify_languages(blank.where("doc_id < 3"), F.lit(False)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)
+    rows = [(prose(k, 30), "frequent") for k in range(2_000)] + [(prose(9_000 + k, 30), f"rare{k}") for k in range(5)]
+    rows += [(prose(9_100, 30), "copies")] * 100 + [(None, "empty"), ("words", None)]
+    languages, _ = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert languages == ["copies", "frequent", *(f"rare{k}" for k in range(5))]
+
+
 def test_backpropagation_matches_numerical_gradients():
     w = {k: v.astype(np.float64) for k, v in language.initial(3).items()}
     letters, wanted = np.array([[32, 97, 98, 32], [32, 99, 97, 32]]), np.eye(3)[[0, 2]][None]

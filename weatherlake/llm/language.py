@@ -7,7 +7,7 @@ equal words give equal results: a task runs the network once for each distinct
 word and counts it as often as it occurs.
 
 Training is backpropagation through time in numpy, on words of a sample of
-labelled documents.
+labelled documents.  Each language has its own sample, so rare ones are learned too.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from weatherlake.llm.tables import fold, keep, read_table
 from weatherlake.llm.words import slices, word_spans
 
-TRAINING_DOCUMENTS = 5_000   # about as many labelled documents are used, whatever the corpus holds
+TRAINING_DOCUMENTS = 2_500   # about as many different texts of each language are used, or all it has
 TRAINING_WORDS = 6_000       # frequent words learned for each language
 LONGEST = 24                 # bytes read at once; longer words are read in parts
 HIDDEN = 12
@@ -147,9 +147,10 @@ def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def fit(docs: DataFrame) -> tuple[list[str], Weights]:
     """Learn from the columns ``text`` and ``lang``; rows without either are skipped."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
-    share = TRAINING_DOCUMENTS / max(1, docs.count())
-    counts = keep(docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000)
-                  .mapInArrow(_words_by_language, "lang string, word binary, n bigint")
+    # copies are chosen together, so different texts are counted: a language of many copies is never left out
+    shares = docs.groupBy("lang").agg((TRAINING_DOCUMENTS / F.approx_count_distinct(F.crc32("text"))).alias("share"))
+    counts = keep(docs.join(F.broadcast(shares), "lang").where(F.crc32("text") < F.col("share") * 2 ** 32)
+                  .select("text", "lang").mapInArrow(_words_by_language, "lang string, word binary, n bigint")
                   .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
     table: dict[bytes, np.ndarray] = {}
