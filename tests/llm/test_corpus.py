@@ -174,6 +174,13 @@ def test_page_text_keeps_blocks_lists_and_tables():
         "Head\n\nOne\n\ntwo bold, x&y\n\n- a\n- b\n  3. c\n\nName  Size\nFig   3\nPear  12\n      5\n\n  x\n y\n\n1\n2")
 
 
+def test_page_text_keeps_formulas_and_chart_labels():
+    page = """<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2 source</annotation>
+      </semantics></math> holds.<p><svg><title/><defs/><desc>no</desc><defs><text>no</text></defs><path d="M0 0"/>
+      <text>North</text><text>South</text></svg><p>After <desc>all</desc>"""
+    assert html.visible_text(page) == "So x=2 holds.\n\nNorth South\n\nAfter all"
+
+
 def test_page_text_of_odd_pages(spark):
     deep = "<div>" * 5000 + "core" + "</div>" * 5000
     pages = [(1, None), (2, ""), (3, "a < b"), (4, deep), (5, "<p title='never closed"), (6, '<a "' * 20_000),

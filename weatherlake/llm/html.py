@@ -29,8 +29,11 @@ UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collap
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PLAIN_CONTENT = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
-UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "object", "svg",
-          "math", "audio", "video", "canvas", "datalist"}
+UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "object", "audio",
+          "video", "canvas", "datalist"}
+DRAWN = {"svg", "math"}   # formulas and drawings, whose text is seen except in these parts
+UNSEEN_IN_DRAWN = {"annotation", "annotation-xml", "mphantom", "defs", "desc", "metadata", "symbol", "clippath", "mask",
+                   "pattern", "marker"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "ul", "ol", "dl", "pre", "table", "figure", "hr",
           "fieldset"}   # blocks with an empty line around them
 BLOCKS = SPACED | {"html", "body", "div", "section", "article", "aside", "header", "footer", "nav", "main", "address",
@@ -105,7 +108,17 @@ def parse(page: str) -> Node:
             open_.append(open_[-1].children[-1])
         node = Node(tag, _attributes(source) if source.strip(" /") else {})
         del open_[DEEPEST:]
+        ended = source.endswith("/")
+        if ended or tag == "text" or tag in UNSEEN_IN_DRAWN:
+            around = next((n.tag for n in reversed(open_) if n.tag in DRAWN or n.tag == "foreignobject"), "")
+            ended &= tag in DRAWN or around in DRAWN   # elsewhere the slash has no meaning
+            if around in DRAWN and tag in UNSEEN_IN_DRAWN:
+                node.attributes["hidden"] = ""
+            elif around == "svg" and tag == "text":
+                open_[-1].children.append(" ")   # each label has a place of its own
         open_[-1].children.append(node)
+        if ended:
+            continue
         if tag in PLAIN_CONTENT:
             end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(page, at)
             content = page[at:end.start() if end else len(page)]
