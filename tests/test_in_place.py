@@ -107,9 +107,9 @@ def test_reprocessed_days_replace_rows_without_a_full_key(spark):
 
 
 def test_only_whole_json_and_decimal_text_are_read(spark):
-    texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {}', '{"a": 1}]', "", None]
+    texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {}', '{"a": 1}]', '{"a": 1}, "end"] x', "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in rows.select(F.to_json(whole_json(F.col("t")))).collect()] == ['{"a":1}'] * 2 + [None] * 6
+    assert [r[0] for r in rows.select(F.to_json(whole_json(F.col("t")))).collect()] == ['{"a":1}'] * 2 + [None] * 7
     numbers = ["12", "-1.5", " 3 ", ".5", "1e3", "12d", "12f", "0x1p3", "NaN", "Infinity", "n/a", None]
     rows = spark.createDataFrame([(t,) for t in numbers], "t string")
     assert [r[0] for r in rows.select(as_double(F.col("t"))).collect()] == [12, -1.5, 3, .5, 1000] + [None] * 7

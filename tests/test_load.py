@@ -18,7 +18,7 @@ START, END = dt.date(2024, 12, 1), dt.date(2024, 12, 7)
 def test_raw_log_matches_upsert_and_rerun_is_a_no_op(spark, data_dir):
     lake = Lake.scratch(spark, seed=str(data_dir / "sf0.01"), label="test-load")
     docs = documents.current_documents(lake.read("raw_documents"))
-    _, won, _ = load.raw_upsert(lake, RUN, START, END)
+    won = load.winners(load.assessed_files(lake, START, END))
     expected = spark_rows(ledgers.raw_upsert(docs, won, RUN))
     loaded = load.load_raw_files(lake, START, END, RUN)
     assert loaded.count() > 0
@@ -45,3 +45,13 @@ def test_edited_file_reloads(spark, data_dir):
     assert outcomes[target] == "loaded"
     loaded = load.load_raw_files(lake, START, END, RUN + dt.timedelta(hours=1))
     assert [r.file_path for r in loaded.collect()] == [target]
+
+
+def test_files_left_out_by_name_are_listed(spark, data_dir):
+    lake = Lake.scratch(spark, seed=str(data_dir / "sf0.001"), label="test-names")
+    load.load_raw_files(lake, START, END, RUN)
+    listed = {(r.path, r.outcome) for r in lake.read("skipped_names").collect()}
+    names = {p.rsplit("/", 1)[1]: o for p, o in listed}
+    assert names["notes.json"] == names["latest_temperature.json"] == "unparsable_name"
+    wanted = load.file_outcomes(lake, START, END).where("outcome in ('unparsable_name', 'out_of_range')")
+    assert listed == {(r.path, r.outcome) for r in wanted.collect()}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.json_values import as_double
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 class Node:
@@ -100,7 +100,7 @@ def _is_string(v: Column) -> Column:
 def _is_number(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     numeric_text = (kind == F.lit("STRING")) & as_double(F.try_variant_get(v, "$", "string")).isNotNull()
-    return F.coalesce(kind.rlike(_NUMERIC_TYPES) | numeric_text, F.lit(False))
+    return F.coalesce(kind.rlike(NUMERIC_TYPES) | numeric_text, F.lit(False))
 
 
 def _is_null(v: Column) -> Column:

@@ -33,11 +33,13 @@ def whole_json(text: Column) -> Column:
 
     The parser stops behind the first value, so the text is parsed as the first
     of two elements of an array: anything behind it then breaks the array or moves
-    the second element.  The one-element ``transform`` parses once for all checks.
+    the second element, the text's own digest, which the text cannot hold.  The
+    one-element ``transform`` parses once for all checks.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    end = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), end, F.lit('"]')))
     first = F.transform(F.array(pair), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        (F.try_variant_get(v, "$[1]", "string") == end) & F.try_variant_get(v, "$[2]", "variant").isNull(),
         F.try_variant_get(v, "$[0]", "variant")))
     return F.element_at(first, 1)
 

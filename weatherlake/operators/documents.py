@@ -31,6 +31,31 @@ def current_documents(raw: DataFrame) -> DataFrame:
             .select(*RAW_COLUMNS))
 
 
+def days_sharing_keys(raw: DataFrame, days: list[dt.date]) -> list[dt.date]:
+    """``days`` and every other source day that holds a version of one of their documents.
+
+    Reads the key and day columns only.  The result has one entry per calendar
+    day, so it can pass through the driver, which lets scans skip other days.
+    """
+    keys = raw.select("parameter", "data_timestamp", "source_date")
+    wanted = keys.where(F.col("source_date").isin(days)).select("parameter", "data_timestamp").distinct()
+    found = keys.join(wanted, ["parameter", "data_timestamp"], "left_semi").select("source_date").distinct()
+    return sorted({*days, *(r[0] for r in found.collect())})
+
+
+def documents_of_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The current documents whose source day is one of ``days``, without reading the others' documents."""
+    versions = raw.where(F.col("source_date").isin(days_sharing_keys(raw, days)))
+    return current_documents(versions).where(F.col("source_date").isin(days))
+
+
+def day_marks(raw: DataFrame) -> DataFrame:
+    """(source_date, versions, mark) for each raw day; they change when documents are added or replaced."""
+    return raw.groupBy("source_date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.bit_xor(F.xxhash64("parameter", "data_timestamp", "ingestion_timestamp")).alias("mark"))
+
+
 def raw_slice(docs: DataFrame, feeds: list[str], start: dt.date, end: dt.date) -> DataFrame:
     """Documents of the given feeds whose source_date lies in [start, end], all days at once."""
     return docs.where(F.col("parameter").isin(feeds)

@@ -1,7 +1,7 @@
 """The download stage: (feed, day) requests -> landed documents and download ledger.
 
-The grid of requested days and feeds is reduced to pairs not yet recorded,
-each pair's fetched pages are merged into one document per fetch, checked
+The grid of requested days and feeds is reduced to pairs not yet recorded.
+These are fetched, their pages are merged into one document per fetch, checked
 against the feed's shape, and the newest complete fetch is landed as
 ``<feed>/<YYYYMMDD>_<feed>.json``.  Only then is the ledger written, so an
 interrupted run leaves pairs pending rather than wrongly recorded.  Truncated
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from weatherlake.lake import Lake
 from weatherlake.operators import ledgers
 from weatherlake.operators.validate import check_documents
 from weatherlake.feeds import registry_lookup
+from weatherlake.session import shared_dir
+from weatherlake.sources.api import fetch_pages
 from weatherlake.sources.files import write_documents, written_count
 from weatherlake.sources.landing import landing_path
 from weatherlake.sources.pages import merged_requests
@@ -50,6 +53,29 @@ def landing_documents(pages: DataFrame, registry: DataFrame) -> DataFrame:
         "request_id", F.col("validated_data").alias("content"))
 
 
+# pending (parameter, source_date) pairs -> rows of the page log with their fetches
+PageFetch = Callable[[DataFrame], DataFrame]
+
+
+def logged_pages(lake: Lake) -> PageFetch:
+    """Take the pages of earlier fetches from the page log instead of asking the API."""
+    return lambda pending: lake.read("api_pages").join(pending, ["parameter", "source_date"], "left_semi")
+
+
+def remote_api(lake: Lake, base_url: str, run_ts: dt.datetime, at_once: int | None = None) -> PageFetch:
+    """Fetch pages from the API and add them to the page log.
+
+    The pages are stored before anything reads them, so each is asked for once.
+    """
+    def fetch(pending: DataFrame) -> DataFrame:
+        endpoints = F.broadcast(lake.read("feed_registry").select("parameter", "endpoint"))
+        shared_dir(lake.spark)
+        pages = fetch_pages(pending.join(endpoints, "parameter"), base_url, run_ts, at_once).checkpoint(eager=True)
+        lake.append(pages, "api_pages")
+        return pages
+    return fetch
+
+
 def landing_sink(lake: Lake, landing_root: str | None = None) -> DataFrame:
     """Land every (feed, day) with a complete valid fetch; return what was landed."""
     landed = landing_documents(lake.read("api_pages"), lake.read("feed_registry"))
@@ -68,32 +94,27 @@ def known_requests(spark: SparkSession, registry: DataFrame, start: dt.date, end
 
 
 def download_period(lake: Lake, start: dt.date, end: dt.date, feeds: list[str] | None,
-                    force: bool, run_ts: dt.datetime,
+                    force: bool, run_ts: dt.datetime, fetch: PageFetch,
                     landing_root: str | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """Run the download; return (landed rows, counts of new, skipped and failed pairs)."""
+    """Run the download; return (landed rows, counts of new, skipped and failed pairs).
+
+    Only pending pairs are fetched.  One whose fetch broke off or whose document
+    does not fit its feed lands nothing and stays pending.
+    """
     spark = lake.spark
     registry = lake.read("feed_registry")
     ledger = lake.read("download_ledger")
     grid, unknown = known_requests(spark, registry, start, end, feeds)
     pending = ledgers.pending_requests(grid, ledger, force).checkpoint(eager=True)
-    landed = (landing_documents(lake.read("api_pages"), registry)
-              .join(pending, ["parameter", "source_date"], "left_semi")
-              .checkpoint(eager=True))
+    landed = landing_documents(fetch(pending), registry).checkpoint(eager=True)
     written_count(write_documents(landed, landing_root or f"{lake.root}/landing"))
     lake.write(ledgers.download_ledger_upsert(ledger, landed, run_ts), "download_ledger")
-    n_grid, n_pending, n_landed = grid.count(), pending.count(), landed.count()
-    counts = {"new": n_landed, "skipped": n_grid - n_pending, "failed": n_pending - n_landed,
+    failed = (pending.join(landed, ["parameter", "source_date"], "left_anti")
+              .groupBy("parameter").agg(F.count("*").alias("days"), F.min("source_date").alias("first")).collect())
+    for r in failed:
+        log.warning("%s: no complete fetch for %d days from %s on; they stay pending", r.parameter, r.days, r.first)
+    n_grid, n_pending, n_failed = grid.count(), pending.count(), sum(r.days for r in failed)
+    counts = {"new": n_pending - n_failed, "skipped": n_grid - n_pending, "failed": n_failed,
               "unknown_feeds": len(unknown)}
     log.info("download counts: %s", counts)
     return landed.select("parameter", "source_date", "path", "content"), counts
-
-
-def feed_pages(lake: Lake, start: dt.date, end: dt.date, feeds: list[str] | None,
-               force: bool) -> DataFrame:
-    """The logged pages of every fetch of the pending requests of [start, end]."""
-    spark = lake.spark
-    registry = lake.read("feed_registry")
-    grid = ledgers.request_grid(spark, registry, start, end, feeds)
-    pending = ledgers.pending_requests(grid, lake.read("download_ledger"), force)
-    return (lake.read("api_pages").dropDuplicates(["page_id"])
-            .join(pending, ["parameter", "source_date"], "left_semi"))

@@ -5,77 +5,56 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weatherlake.feeds import DEFAULT_FEEDS, FACT_TABLES
 from weatherlake.lake import Lake
-from weatherlake.operators import ledgers
 from weatherlake.plans import download as dl
 from weatherlake.plans import load, reports, transform
 from weatherlake.plans.config import UTC
-from weatherlake.sources.landing import FILE_COLUMNS, read_landing_folder
+from weatherlake.plans.download import PageFetch
 
 
 def _at(day: dt.date, hour: int) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, hour, tzinfo=UTC)
 
 
-def _landed_files(lake: Lake, landing_root: str, landed: DataFrame) -> DataFrame:
-    """The landing listing after a download: earlier files plus the ones just written."""
-    files = lake.read("landing_files").select(*FILE_COLUMNS)
-    if landed.isEmpty():
-        return files
-    new = read_landing_folder(lake.spark, landing_root)
-    return files.join(new.select("path"), "path", "left_anti").unionByName(new)
-
-
-def incremental_elt(lake: Lake, run_day: dt.date, landing_root: str | None = None,
+def incremental_elt(lake: Lake, run_day: dt.date, fetch: PageFetch, landing_root: str | None = None,
                     feeds: list[str] | None = None) -> DataFrame:
     """Download the eight days ending yesterday, load landed files, transform, log metrics.
 
-    Returns the run's metrics record.
+    Only files of the chosen feeds' folders are read, and of these only new and
+    changed ones are validated.  Returns the run's metrics record.
     """
     landing_root = landing_root or f"{lake.root}/landing"
+    feeds = feeds or list(DEFAULT_FEEDS)
     end = run_day - dt.timedelta(days=1)
     start = end - dt.timedelta(days=7)
-    landed, dcounts = dl.download_period(lake, start, end, feeds or list(DEFAULT_FEEDS), False,
-                                         _at(run_day, 0), landing_root)
-    lake.write(_landed_files(lake, landing_root, landed), "landing_files")
-    load.load_raw_files(lake, start, end, _at(run_day, 1))
-    outcomes = lake.read("load_report")
-    days = transform.processed_days(lake, start, end).checkpoint(eager=True)
-    transform.transform_days(lake, days, _at(run_day, 2), _at(run_day, 2))
+    _, dcounts = dl.download_period(lake, start, end, feeds, False, _at(run_day, 0), fetch, landing_root)
+    load.load_raw_files(lake, start, end, _at(run_day, 1), feeds, landing_root)
+    transform.transform_dates(lake, start, end, _at(run_day, 2), _at(run_day, 2))
     tables = {name: lake.read(name, transform.table_schema(name)) if lake.has(name)
               else lake.spark.createDataFrame([], transform.table_schema(name)) for name in FACT_TABLES}
     counts = reports.table_counts(lake.spark, tables, start, end)
-    load_counts = {r["outcome"]: r["count"] for r in outcomes.collect()}
+    load_counts = {r["outcome"]: r["count"] for r in lake.read("load_report").collect()}
     stage = lake.spark.createDataFrame([
         ("download", "new", dcounts["new"]), ("download", "skipped", dcounts["skipped"]),
         ("load", "processed", load_counts.get("loaded", 0)),
         ("load", "skipped", load_counts.get("unchanged", 0) + load_counts.get("superseded", 0)),
         ("load", "failed", load_counts.get("invalid", 0) + load_counts.get("unsupported_feed", 0)),
     ], "stage string, outcome string, count bigint")
-    record = reports.run_metrics(stage, counts, f"run-{run_day:%Y%m%d}", _at(run_day, 3))
+    record = reports.run_metrics(stage, counts, f"run-{run_day:%Y%m%d}", _at(run_day, 3)).checkpoint(eager=True)
     lake.append(record, "run_metrics")
     return record
 
 
-def backfill(lake: Lake, run_day: dt.date, landing_root: str | None = None) -> DataFrame:
+def backfill(lake: Lake, run_day: dt.date, fetch: PageFetch, landing_root: str | None = None) -> DataFrame:
     """Fetch yesterday and the 365 days before it for every feed, then load every landed file.
 
-    No day filter on the load and no transform.  Returns the per-file outcomes.
+    No day filter on the load and no transform.  Returns one row per loaded file.
     """
     landing_root = landing_root or f"{lake.root}/landing"
     end = run_day - dt.timedelta(days=1)
     start = end - dt.timedelta(days=365)
-    registry = lake.read("feed_registry")
-    feeds = [r[0] for r in registry.select("parameter").collect()]
-    landed, _ = dl.download_period(lake, start, end, feeds, False, _at(run_day, 0), landing_root)
-    lake.write(_landed_files(lake, landing_root, landed), "landing_files")
-    _, won, assessed = load.raw_upsert(lake, _at(run_day, 1))
-    won = won.checkpoint(eager=True)
-    outcomes = load.file_outcomes_of(assessed, won).checkpoint(eager=True)
-    new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, _at(run_day, 1))
-    load.write_raw_upsert(lake, won, _at(run_day, 1))
-    lake.write(new_ledger, "file_ledger")
-    return outcomes.select("path", "parameter", "outcome", F.col("reason"))
+    feeds = [r[0] for r in lake.read("feed_registry").select("parameter").collect()]
+    dl.download_period(lake, start, end, feeds, False, _at(run_day, 0), fetch, landing_root)
+    return load.load_raw_files(lake, None, None, _at(run_day, 1), landing_root=landing_root)

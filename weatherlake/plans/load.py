@@ -19,7 +19,8 @@ from weatherlake.lake import Lake
 from weatherlake.operators import documents, ledgers
 from weatherlake.feeds import registry_lookup
 from weatherlake.operators.validate import check_documents, spread
-from weatherlake.sources.landing import file_date, landing_scan
+from weatherlake.session import shared_dir
+from weatherlake.sources.landing import file_date, landing_scan, read_landing_folder
 from weatherlake.functions.json_values import day_start_utc
 
 log = logging.getLogger(__name__)
@@ -95,9 +96,20 @@ def file_outcomes_of(assessed: DataFrame, won: DataFrame) -> DataFrame:
     return j.select("path", "parameter", outcome.alias("outcome"), reason.alias("reason"))
 
 
-def load_inputs(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (landing_scan(lake.read("landing_files")), lake.read("feed_registry"),
-            lake.read("file_ledger"))
+def assessed_files(lake: Lake, start: dt.date | None = None, end: dt.date | None = None,
+                   feeds: list[str] | None = None, landing_root: str | None = None) -> DataFrame:
+    """The load's verdict on every landed file of the chosen feeds, computed once and kept.
+
+    Files come from the feed folders under ``landing_root``, or else from the
+    table ``landing_files``.  The result is needed for the documents, the
+    outcomes and the ledger, so it is checkpointed.
+    """
+    files = read_landing_folder(lake.spark, landing_root, feeds) if landing_root else lake.read("landing_files")
+    scan = landing_scan(files)
+    if feeds is not None:
+        scan = scan.where(F.col("parameter").isin(feeds))
+    shared_dir(lake.spark)
+    return assess_files(scan, lake.read("feed_registry"), lake.read("file_ledger"), start, end).checkpoint(eager=True)
 
 
 def quarantine(lake: Lake, outcomes: DataFrame, run_ts: dt.datetime) -> None:
@@ -108,25 +120,13 @@ def quarantine(lake: Lake, outcomes: DataFrame, run_ts: dt.datetime) -> None:
 
 def file_outcomes(lake: Lake, start: dt.date, end: dt.date, run_ts: dt.datetime | None = None) -> DataFrame:
     """What a load of [start, end] makes of each file; with ``run_ts`` rejected files are put in quarantine."""
-    scan, registry, ledger = load_inputs(lake)
-    assessed = assess_files(scan, registry, ledger, start, end)
+    assessed = assessed_files(lake, start, end)
     outcomes = file_outcomes_of(assessed, winners(assessed))
     if run_ts is not None:
-        outcomes = outcomes.checkpoint(eager=True)
         quarantine(lake, outcomes, run_ts)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
-def raw_upsert(lake: Lake, run_ts: dt.datetime, start: dt.date | None = None,
-               end: dt.date | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new raw table, winning files, assessed files) for loadable files of [start, end]."""
-    scan, registry, ledger = load_inputs(lake)
-    assessed = assess_files(scan, registry, ledger, start, end)
-    won = winners(assessed)
-    docs = documents.current_documents(lake.read("raw_documents"))
-    return ledgers.raw_upsert(docs, won, run_ts), won, assessed
-
-
 def write_raw_upsert(lake: Lake, won: DataFrame, run_ts) -> None:
     """Upsert winning files into the raw log, rewriting only the source days involved."""
     rows, days = ledgers.raw_log_update(lake.read("raw_documents"), won, run_ts)
@@ -138,20 +138,30 @@ def current_raw(lake: Lake) -> DataFrame:
     return documents.current_documents(lake.read("raw_documents")).select(*documents.RAW_COLUMNS)
 
 
-def load_raw_files(lake: Lake, start: dt.date, end: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """Run the load for file days [start, end]; return one row per loaded file.
+def report_load(lake: Lake, outcomes: DataFrame, run_ts: dt.datetime) -> None:
+    """Keep what a load did: rejected files, files left out by their names, and counts by outcome."""
+    quarantine(lake, outcomes, run_ts)
+    lake.append(outcomes.where(F.col("outcome").isin("unparsable_name", "out_of_range"))
+                .select("path", "outcome", F.lit(run_ts).cast("timestamp").alias("run_ts")), "skipped_names")
+    lake.write(outcomes.groupBy("outcome").count(), "load_report")
+    counts = {r["outcome"]: r["count"] for r in lake.read("load_report").collect()}
+    log.info("load outcomes: %s", counts)
+    if counts.get("unparsable_name"):
+        log.warning("%d file names hold no valid day; table skipped_names lists them", counts["unparsable_name"])
+
+
+def load_raw_files(lake: Lake, start: dt.date | None, end: dt.date | None, run_ts: dt.datetime,
+                   feeds: list[str] | None = None, landing_root: str | None = None) -> DataFrame:
+    """Load landed files of the given days and feeds (all when None); return one row per loaded file.
 
-    Writes, in order: the raw table, the file ledger, the quarantine of
-    rejected files with reasons, and the per-run outcome counts.
+    Writes, in order: the raw table, the file ledger, and the report tables.
     """
-    _, won, assessed = raw_upsert(lake, run_ts, start, end)
-    won = won.checkpoint(eager=True)
+    assessed = assessed_files(lake, start, end, feeds, landing_root)
+    won = winners(assessed).checkpoint(eager=True)
     new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, run_ts)
-    outcomes = file_outcomes_of(assessed, won).checkpoint(eager=True)
     write_raw_upsert(lake, won, run_ts)
     lake.write(new_ledger, "file_ledger")
-    quarantine(lake, outcomes, run_ts)
-    lake.write(outcomes.groupBy("outcome").count(), "load_report")
+    report_load(lake, file_outcomes_of(assessed, won).checkpoint(eager=True), run_ts)
     return won.select("data_timestamp", "data_type", "parameter",
                       F.col("file_date").alias("source_date"),
                       F.col("path").alias("file_path"), "file_hash", "validated_data")

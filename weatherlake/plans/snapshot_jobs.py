@@ -11,8 +11,6 @@ never modified.  Parameters are those of the 2024-12-09 nightly run
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +18,10 @@ from weatherlake.lake import Lake
 from weatherlake.operators import constraints, dimensions, documents, facts, flatten, ledgers
 from weatherlake.operators import validate as validation
 from weatherlake.plans import download as dl
-from weatherlake.plans import elt, load, reports, transform
+from weatherlake.plans import load, reports, transform
 from weatherlake.plans.config import RUN_2024_12_09 as RUN, RUN_2024_12_09_REQUEST
 from weatherlake.sources import landing, pages
 
-_ONE_DAY = dt.timedelta(days=1)
-
 # -- helpers -----------------------------------------------------------------
 
 
@@ -62,11 +58,6 @@ def pending_requests(spark: SparkSession, lake_dir: str) -> DataFrame:
     return ledgers.pending_requests(grid, lake.read("download_ledger"), RUN.force_download)
 
 
-def feed_source(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return dl.feed_pages(_snapshot(spark, lake_dir), RUN.download_start, RUN.download_end,
-                         RUN.download_feeds, RUN.force_download)
-
-
 def merge_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _snapshot(spark, lake_dir)
     return pages.merge_pages(lake.read("api_pages"), lake.read("feed_registry"))
@@ -87,16 +78,16 @@ def landing_sink(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def download_period(spark: SparkSession, lake_dir: str) -> DataFrame:
-    landed, _ = dl.download_period(_work(spark, lake_dir, "download"), RUN.download_start,
-                                   RUN.download_end, RUN.download_feeds, RUN.force_download,
-                                   RUN.download_ts)
+    lake = _work(spark, lake_dir, "download")
+    landed, _ = dl.download_period(lake, RUN.download_start, RUN.download_end, RUN.download_feeds,
+                                   RUN.force_download, RUN.download_ts, dl.logged_pages(lake))
     return landed
 
 
 def download_ledger_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "download-ledger")
     dl.download_period(lake, RUN.watch_start, RUN.watch_end, None, RUN.force_download,
-                       RUN.download_ts)
+                       RUN.download_ts, dl.logged_pages(lake))
     return lake.read("download_ledger")
 
 
@@ -137,18 +128,13 @@ def normalize_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def raw_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "raw-upsert")
-    _, won, _ = load.raw_upsert(lake, RUN.load_ts)
-    load.write_raw_upsert(lake, won.checkpoint(eager=True), RUN.load_ts)
+    load.load_raw_files(lake, None, None, RUN.load_ts)
     return load.current_raw(lake)
 
 
 def file_ledger_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = _work(spark, lake_dir, "file-ledger")
-    _, won, _ = load.raw_upsert(lake, RUN.load_ts)
-    won = won.checkpoint(eager=True)
-    new_ledger = ledgers.file_ledger_upsert(lake.read("file_ledger"), won, RUN.load_ts)
-    load.write_raw_upsert(lake, won, RUN.load_ts)
-    lake.write(new_ledger, "file_ledger")
+    load.load_raw_files(lake, None, None, RUN.load_ts)
     return lake.read("file_ledger")
 
 
@@ -346,9 +332,10 @@ def table_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def outcome_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    download = _work(spark, lake_dir, "outcomes-download")
     _, download_counts = dl.download_period(
-        _work(spark, lake_dir, "outcomes-download"), RUN.download_start, RUN.download_end,
-        RUN.download_feeds, RUN.force_download, RUN.download_ts)
+        download, RUN.download_start, RUN.download_end, RUN.download_feeds, RUN.force_download,
+        RUN.download_ts, dl.logged_pages(download))
     outcomes = load.file_outcomes(_snapshot(spark, lake_dir), RUN.load_start, RUN.load_end)
     work = _work(spark, lake_dir, "outcomes-transform")
     days = transform.processed_days(work, RUN.transform_start, RUN.transform_end).checkpoint(eager=True)
@@ -368,14 +355,3 @@ def run_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     record = reports.run_metrics(outcomes, counts, RUN.run_id, RUN.metrics_ts)
     lake.append(record, "run_metrics")
     return lake.read("run_metrics")
-
-
-# -- whole runs ------------------------------------------------------------------
-
-
-def incremental_elt(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return elt.incremental_elt(_work(spark, lake_dir, "elt"), RUN.transform_end + _ONE_DAY)
-
-
-def backfill(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return elt.backfill(_work(spark, lake_dir, "backfill"), RUN.transform_end + _ONE_DAY)

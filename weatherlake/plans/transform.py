@@ -20,9 +20,11 @@ from weatherlake.feeds import DIMENSION_TABLES, FACT_TABLES, STATUS_TABLE
 from weatherlake.lake import Lake
 from weatherlake.operators import constraints, dimensions, documents, facts, ledgers
 from weatherlake.operators.constraints import TABLE_RULES
+from weatherlake.session import shared_dir
 
-DIMENSION_BUILDERS = {"stations": dimensions.stations, "regions": dimensions.regions,
-                      "areas": dimensions.areas}
+# Work tables that let a run update the dimensions from changed days alone.
+DAILY_DIMENSIONS = "dimension_days"      # the winning occurrences of each day
+SEEN_DAYS = "dimension_days_seen"        # the state of each raw day when they were taken from it
 STATUS_SCHEMA = ("status_date date, parameters array<string>, started_at timestamp, "
                  "completed_at timestamp, status string")
 # The stored measurement table as it stood before this library managed it.
@@ -109,29 +111,58 @@ def keep_rejects(lake: Lake, violations: DataFrame, run_ts: dt.datetime) -> None
     lake.append(violations.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), "rejects")
 
 
+def changed_days(lake: Lake, marks: DataFrame) -> list[dt.date]:
+    """Raw days whose documents changed since the dimensions last took them in; all days at first."""
+    days = marks.select("source_date", "versions", "mark")
+    if lake.owns(SEEN_DAYS) and lake.owns(DAILY_DIMENSIONS):
+        seen = lake.read(SEEN_DAYS, days.schema)
+        days = days.exceptAll(seen).unionByName(seen.exceptAll(days))
+    changed = sorted({r.source_date for r in days.select("source_date").distinct().collect()})
+    return documents.days_sharing_keys(lake.read("raw_documents"), changed)
+
+
+def update_dimensions(lake: Lake, docs: DataFrame, days: list[dt.date], marks: DataFrame) -> None:
+    """Replace what ``days`` say about stations, regions and areas, then pick the newest of all days.
+
+    ``docs`` holds the current documents of at least these days.
+    """
+    spark = lake.spark
+    if days or not lake.owns(DAILY_DIMENSIONS):
+        touched = spark.createDataFrame([(d,) for d in days], "source_date date")
+        daily = dimensions.daily_winners(docs.where(F.col("source_date").isin(days)))
+        lake.replace_partitions(daily, DAILY_DIMENSIONS, "source_date", touched)
+    if days or not all(lake.owns(name) for name in DIMENSION_TABLES):
+        daily = lake.read(DAILY_DIMENSIONS, dimensions.DAILY_SCHEMA)
+        for name in DIMENSION_TABLES:
+            lake.write(dimensions.from_daily(daily, name), name)
+    lake.write(marks, SEEN_DAYS)
+
+
 def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished: dt.datetime,
-                   rebuild: bool = False, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
     """Transform the given days (a frame of ``status_date``); return (status ledger, counts).
 
-    ``docs`` are the current documents if the caller already has them.  They
-    feed the day lists, all three dimensions and the flattening, so they are
-    picked once and kept (memory, spilling to disk) for the run.
+    Reads the documents of these days and of those that changed since the
+    dimensions were last brought up to date; of all others only narrow columns.
     """
     spark = lake.spark
-    docs = (docs if docs is not None else current(lake)).persist()
-    params = documents.parameters_per_date(docs)
+    shared_dir(spark)
+    days = days.select("status_date").distinct().checkpoint(eager=True)
+    wanted = [r[0] for r in days.collect()]          # one row per calendar day
+    raw = lake.read("raw_documents")
+    marks = documents.day_marks(raw).checkpoint(eager=True)
+    changed = changed_days(lake, marks)
+    docs = documents.documents_of_days(raw, sorted({*wanted, *changed})).persist()
+    day_docs = docs.where(F.col("source_date").isin(wanted))
+    params = documents.parameters_per_date(day_docs)
     status = (spark.createDataFrame([], STATUS_SCHEMA) if rebuild
               else lake.read(STATUS_TABLE).select(*ledgers.STATUS_COLUMNS))
-    days = days.select("status_date").distinct().checkpoint(eager=True)
     # 1. mark the days started, in one ledger write
     lake.write(ledgers.upsert_statuses(status, ledgers.started_statuses(days, params, started)),
                STATUS_TABLE)
-    # 2. dimensions from all days
-    for name in DIMENSION_TABLES:
-        lake.write(DIMENSION_BUILDERS[name](docs), name)
+    # 2. dimensions over all raw days
+    update_dimensions(lake, docs, changed, marks)
     # 3. flatten the processed days, check them, merge good days
-    day_docs = docs.join(F.broadcast(days.select(F.col("status_date").alias("source_date"))),
-                         "source_date", "left_semi")
     flat = {k: v.persist() for k, v in constraints.flattened_facts(day_docs).items()}
     violations = constraints.enforce_constraints(flat).checkpoint(eager=True)
     keep_rejects(lake, violations, started)
@@ -154,34 +185,37 @@ def transform_days(lake: Lake, days: DataFrame, started: dt.datetime, finished:
     final = ledgers.upsert_statuses(lake.read(STATUS_TABLE),
                                     ledgers.day_statuses(days, params, bad, started, finished))
     lake.write(final, STATUS_TABLE)
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    result = result.checkpoint(eager=True)
+    result = reduce(DataFrame.unionByName, counts).checkpoint(eager=True)
     for v in flat.values():
         v.unpersist()
     docs.unpersist()
     return lake.read(STATUS_TABLE), result
 
 
-def processed_days(lake: Lake, start: dt.date, end: dt.date,
-                   docs: DataFrame | None = None) -> DataFrame:
-    """Pending days of [start, end] plus completed days whose documents changed since."""
-    status = lake.read(STATUS_TABLE)
+def processed_days(lake: Lake, start: dt.date, end: dt.date) -> DataFrame:
+    """Pending days of [start, end] plus completed days whose documents changed since.
+
+    Whether a late document is the current one is looked up only on days that
+    have any version from after their completion.
+    """
+    status, raw = lake.read(STATUS_TABLE), lake.read("raw_documents")
+    late = [r[0] for r in ledgers.reopened_days(status, raw).select("status_date").collect()]
+    reopened = ledgers.reopened_days(status, documents.documents_of_days(raw, late))
     pending = ledgers.pending_dates(lake.spark, status, start, end)
-    reopened = ledgers.reopened_days(status, docs if docs is not None else current(lake))
     return pending.unionByName(reopened.select("status_date")).distinct()
 
 
-def transform_dates(lake: Lake, start: dt.date, end: dt.date, started: dt.datetime,
+def transform_dates(lake: Lake, start: dt.date | None, end: dt.date | None, started: dt.datetime,
                     finished: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """The incremental transform of [start, end]: (status ledger, per-day table counts)."""
-    docs = current(lake).persist()
-    days = processed_days(lake, start, end, docs).checkpoint(eager=True)
-    try:
-        return transform_days(lake, days, started, finished, docs=docs)
-    finally:
-        docs.unpersist()
+    """The incremental transform of [start, end]: (status ledger, per-day table counts).
+
+    A bound that is not given is the first or last raw day.
+    """
+    if start is None or end is None:
+        bounds = documents.date_bounds(lake.read("raw_documents"), start, end).first()
+        # without documents there is nothing to do: an empty range
+        start, end = bounds or (dt.date(1970, 1, 2), dt.date(1970, 1, 1))
+    return transform_days(lake, processed_days(lake, start, end), started, finished)
 
 
 def full_refresh(lake: Lake) -> DataFrame:
@@ -191,6 +225,8 @@ def full_refresh(lake: Lake) -> DataFrame:
                STATUS_TABLE: STATUS_SCHEMA}
     for name, schema in schemas.items():
         lake.write(spark.createDataFrame([], schema), name)
+    if lake.owns(SEEN_DAYS):   # no day counts as taken in any more
+        lake.write(lake.read(SEEN_DAYS).limit(0), SEEN_DAYS)
     rows = [(name, lake.read(name).count()) for name in schemas]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

@@ -7,21 +7,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.functions.json_values import day_start_utc
-
-FILE_COLUMNS = ["path", "modification_time", "length", "content"]
+FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
 def read_landing_folder(spark: SparkSession, root: str, feeds: list[str] | None = None) -> DataFrame:
     """List landed files with their bytes, as (path, modification_time, length, content).
 
     Reads ``<root>/<feed>/*`` for the given feeds (all feed folders when None),
-    so unselected feeds are never listed.  Spark's binaryFile source skips
-    zero-length files; those are found by ``empty_landing_files``.
+    so unselected feeds are never listed.  A folder that does not exist yet holds
+    no files.  Spark's binaryFile source leaves out zero-length files.
     """
-    paths = [f"{root}/{feed}" for feed in feeds] if feeds else [f"{root}/*"]
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
-          .option("ignoreMissingFiles", "true").load(paths))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    wanted = hadoop.Path(f"{root}/" + (f"{{{','.join(feeds)}}}" if feeds else "*"))
+    folders = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted) or []
+    paths = [f.getPath().toString() for f in folders]
+    if not paths:
+        return spark.createDataFrame([], FILE_SCHEMA)
+    df = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(paths)
     return df.select("path", F.col("modificationTime").alias("modification_time"),
                      "length", "content")
 
@@ -63,8 +65,3 @@ def landing_path(parameter, source_date) -> F.Column:
     """Relative landing path ``<feed>/<YYYYMMDD>_<feed>.json`` of a (feed, day)."""
     return F.concat(parameter, F.lit("/"), F.date_format(source_date, "yyyyMMdd"),
                     F.lit("_"), parameter, F.lit(".json"))
-
-
-def file_day_start(day) -> F.Column:
-    """data_timestamp of a file: the instant its feed-local day starts."""
-    return day_start_utc(day)

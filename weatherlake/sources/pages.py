@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weatherlake.feeds import registry_lookup
+from weatherlake.functions.docspec import NUMERIC_TYPES
 from weatherlake.functions.json_values import iso_instant, whole_json
 
 _LIST_KEYS = ["readings", "items", "records"]
@@ -53,10 +54,11 @@ def page_facts(pages: DataFrame, registry: DataFrame) -> DataFrame:
     with_v = one.join(reg, "parameter", "left").withColumn("v", v)
     items = _list_of(F.col("v"), F.col("list_key"))
     is_object = F.try_variant_get(F.col("v"), "$", "map<string,variant>").isNotNull()
-    code = F.try_variant_get(F.col("v"), "$.code", "bigint")
+    code = F.try_variant_get(F.col("v"), "$.code", "variant")
+    is_zero = F.schema_of_variant(code).rlike(NUMERIC_TYPES) & (F.try_variant_get(code, "$", "double") == 0)
     kind = (F.when((F.col("http_status") != 200) | F.col("body").isNull(), "error")
             .when(~F.coalesce(is_object, F.lit(False)), "bad_body")
-            .when(F.coalesce(code, F.lit(-1)) != 0, "error")
+            .when(~F.coalesce(is_zero, F.lit(False)), "error")
             .when(F.col("items").isNull(), "missing_list"))
     facts = with_v.withColumn("items", items).select(
         "request_id", "parameter", "source_date", "page_no", "fetched_at",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.feeds import DIMENSION_TABLES, FACT_TABLES, STATUS_TABLE
+from weatherlake.feeds import FACT_TABLES, STATUS_TABLE
 from weatherlake.lake import Lake
 from weatherlake.operators import constraints, documents, facts, ledgers
 from weatherlake.plans import transform
@@ -28,31 +28,21 @@ def staged_name(table: str) -> str:
     return f"staged_{table}"
 
 
-def touched_documents(lake: Lake, days: DataFrame) -> DataFrame:
-    """Current documents of the touched source days.
-
-    Only raw rows of the touched days, plus other versions of the same keys,
-    take part in picking the current versions.
-    """
-    raw = lake.read("raw_documents")
-    days_b = F.broadcast(days.select(F.col("status_date").alias("source_date")))
-    keys = raw.join(days_b, "source_date", "left_semi").select("parameter", "data_timestamp").distinct()
-    versions = raw.join(keys, ["parameter", "data_timestamp"], "left_semi")
-    return documents.current_documents(versions).join(days_b, "source_date", "left_semi")
-
-
 def transform_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     spark = lake.spark
     ts = spark.range(1).select(F.current_timestamp()).first()[0]
     lake.append(batch.select(*documents.RAW_COLUMNS), "raw_documents")
     days = batch.select(F.col("source_date").alias("status_date")).distinct().checkpoint(eager=True)
-    all_docs = documents.current_documents(lake.read("raw_documents"))
-    params = documents.parameters_per_date(all_docs)
+    raw = lake.read("raw_documents")
+    marks = documents.day_marks(raw).checkpoint(eager=True)
+    changed = transform.changed_days(lake, marks)
+    touched = [r[0] for r in days.collect()]
+    docs = documents.documents_of_days(raw, sorted({*touched, *changed})).persist()
+    day_docs = docs.where(F.col("source_date").isin(touched))
+    params = documents.parameters_per_date(day_docs)
     lake.write(ledgers.upsert_statuses(lake.read(STATUS_TABLE),
                                        ledgers.started_statuses(days, params, ts)), STATUS_TABLE)
-    for name in DIMENSION_TABLES:
-        lake.write(transform.DIMENSION_BUILDERS[name](all_docs), name)
-    day_docs = touched_documents(lake, days)
+    transform.update_dimensions(lake, docs, changed, marks)
     flat = {k: v.persist() for k, v in constraints.flattened_facts(day_docs).items()}
     bad = constraints.failed_days(constraints.enforce_constraints(flat)).checkpoint(eager=True)
     # final statuses first: the merge below reads them to leave out failed days
@@ -75,7 +65,7 @@ def transform_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
                   .join(F.broadcast(affected), "event_date", "left_semi")
                   .join(F.broadcast(failed), "source_date", "left_anti"))
         lake.replace_partitions(facts.merge_newest(staged, name), name, "event_date", affected)
-    for v in flat.values():
+    for v in [*flat.values(), docs]:
         v.unpersist()
 
 
