@@ -83,7 +83,8 @@ def merge_into(existing: DataFrame, usable: DataFrame, name: str, days: DataFram
     processed ``days`` (column ``source_date``) earlier give way to the new ones.
     """
     if name == "weather_measurements":
-        return facts.keyed_upsert(existing, usable)
+        # one row per key first: units come from the first day that has the key, as in a build from empty
+        return facts.keyed_upsert(existing, facts.merge_newest(usable, name))
     loose = reduce(Column.__or__, [F.col(c).isNull() for c in TABLE_RULES[name][1]])
     again = F.broadcast(days.select("source_date").distinct().withColumn("again", F.lit(True)))
     existing = existing.join(again, "source_date", "left").where(~loose | F.col("again").isNull())
