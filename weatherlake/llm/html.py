@@ -107,7 +107,8 @@ def parse(page: str) -> Node:
             open_[-1].children.append(Node("tr"))
             open_.append(open_[-1].children[-1])
         node = Node(tag, _attributes(source) if source.strip(" /") else {})
-        del open_[DEEPEST:]
+        if len(open_) > DEEPEST and _seen(open_[DEEPEST]):   # what is hidden is never rendered, so it may be deeper
+            del open_[DEEPEST:]
         ended = source.endswith("/")
         if ended or tag == "text" or tag in UNSEEN_IN_DRAWN:
             around = next((n.tag for n in reversed(open_) if n.tag in DRAWN or n.tag == "foreignobject"), "")
@@ -159,7 +160,8 @@ class Flow:
 
 def _seen(node: Node) -> bool:
     a = node.attributes
-    return not (node.tag in UNSEEN or "hidden" in a or UNSEEN_STYLE.search(a.get("style", "")))
+    return not (node.tag in UNSEEN or "hidden" in a or UNSEEN_STYLE.search(a.get("style", ""))
+                or node.tag == "dialog" and "open" not in a)
 
 
 def _count(node: Node, name: str, most: int) -> int:
@@ -229,11 +231,13 @@ def _table(node: Node, flow: Flow) -> None:
 def _render(nodes: list[Node | str], flow: Flow, pre: bool, inside: str) -> None:
     for node in nodes:
         if isinstance(node, str):
-            if pre and node.strip("\n"):
+            if not pre:
+                flow.words(node)
+                continue
+            flow.lines += len(node) - len(node.lstrip("\n"))
+            if node.strip("\n"):
                 flow.put(node.strip("\n"))
                 flow.lines = len(node) - len(node.rstrip("\n"))
-            elif not pre:
-                flow.words(node)
             continue
         if not _seen(node):
             continue
@@ -247,7 +251,10 @@ def _render(nodes: list[Node | str], flow: Flow, pre: bool, inside: str) -> None
         elif node.tag == "table":
             _table(node, flow)
         else:
-            _render(node.children, flow, pre or node.tag in ("pre", "textarea", "xmp"), node.tag)
+            keeps_lines = node.tag in ("pre", "textarea", "xmp")
+            if keeps_lines and node.children and isinstance(node.children[0], str):
+                node.children[0] = node.children[0].lstrip("\n")
+            _render(node.children, flow, pre or keeps_lines, node.tag)
         flow.part(around)
 
 
