@@ -138,10 +138,11 @@ def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                                     return_inverse=True)
             _, at, n = np.unique(ids + code.astype(np.uint64), return_index=True, return_counts=True)
             raw = part.tobytes()
+            # unspaced scripts have whole sentences as words: every part of them counts, as in scoring
+            found = [(names[code[i]], piece, k) for i, k in zip(at, n.tolist()) for piece in _parts(raw[starts[i]:ends[i]])]
             yield pa.RecordBatch.from_arrays([
-                pa.array([names[code[i]] for i in at]),
-                pa.array([raw[starts[i]:ends[i]][:LONGEST] for i in at], pa.binary()), pa.array(n)],
-                names=["lang", "word", "n"])
+                pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.binary()),
+                pa.array([f[2] for f in found], pa.int64())], names=["lang", "word", "n"])
 
 
 def fit(docs: DataFrame) -> tuple[list[str], Weights]:
