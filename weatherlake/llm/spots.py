@@ -5,15 +5,17 @@ furniture, so the content words right after them tell texts apart.  Each anchor
 gives one signature, the hash of the next three content words; a fingerprint is
 the set of a text's signatures.  Where no anchor came for some words, as in tables,
 code and other languages, every word gives a signature until the next anchor.
-Fingerprints are compared by the Jaccard
-similarity of these sets, and sets whose sizes alone rule out the least
-similarity of interest are not compared at all.
+Fingerprints are compared by the Jaccard similarity of these sets.  To find
+similar documents, sets are partitioned by their length, so that only those whose
+lengths allow the least similarity of interest can meet.
 
 Everything is an expression of DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ ANCHORS = ("the of and to in is that it for on was be as with by this are at fro
            "el los las y en del se con por para su lo al de a").split()
 CHAIN = 3
 GAP = 12       # content words after an anchor that need no signatures of their own
-LEAST = 0.05   # likeness below this is taken as none
 
 
 def spots(text: Column) -> Column:
@@ -52,12 +53,45 @@ def spots(text: Column) -> Column:
     return F.sort_array(F.array_distinct(chains))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
-    """Jaccard similarity of two signature sets; 0 where their sizes, or it itself, fall below ``least``."""
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets."""
     common = F.size(F.array_intersect(a, b))
-    share = common / (F.size(a) + F.size(b) - common)
-    return F.when(small < least * large, 0.0).when(share < least, 0.0).otherwise(share)
+    return common / (F.size(a) + F.size(b) - common)
+
+
+def similar_fingerprints(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """Pairs of different fingerprints that are at least ``least`` alike: ``a``, ``b``, ``likeness``.
+
+    ``a`` and ``b`` are the least ``doc_id`` with either fingerprint, so copies of a
+    text, however many, take part once; documents without an id are left out.
+
+    Lengths are partitioned so that similar sets lie in the same or in
+    neighbouring partitions.  Two sets that are alike enough share one of their
+    rarest signatures: each set is looked up under as many of these as it could
+    miss from a similar one, and one more.  Pairs are then confirmed on full sets.
+    """
+    sets = keep(docs.where("doc_id is not null").select("doc_id", spots(F.col("text")).alias("own"))
+                .groupBy("own").agg(F.min("doc_id").alias("doc_id")))
+    size = F.size("own")
+    spread = sets.select("doc_id", size.alias("n"), F.explode("own").alias("spot"))
+    rarity = spread.groupBy("spot").agg(F.count("*").alias("held"))
+    ranked = (spread.join(rarity, "spot").groupBy("doc_id", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("held", "spot"))).alias("spots")))
+    must = (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int")
+    level = F.floor(F.log(F.col("n").cast("double")) / -math.log(least) + 1e-9)
+    keys = (ranked.select("doc_id", "n", level.alias("level"), F.explode(F.slice("spots", F.lit(1), must)).alias("s"))
+            .select("doc_id", "n", "level", "s.spot"))
+    # the shorter set also looks into the next partition of longer ones
+    short = keys.withColumn("level", F.explode(F.array("level", F.col("level") + 1))).select(
+        F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "level", "spot")
+    long = keys.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "level", "spot")
+    pairs = (short.join(long, ["level", "spot"])
+             .where((F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_a") >= F.col("n_b") * least - 1e-9))
+             .select("a", "b").distinct())
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", likeness(F.col("own_a"), F.col("own_b")).alias("likeness"))
+            .where(F.col("likeness") >= least))
 
 
 def as_text(signatures: Column) -> Column:
