@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weatherlake.analysis import clusters, forecast, hourly, places, rain
-from weatherlake.operators import heat_stress
+from weatherlake.analysis import clusters, forecast, hourly, outlook, places, rain
+from weatherlake.operators import collectors, heat_stress
 from weatherlake.session import shared_dir
 
 MEASURED = "timestamp timestamp, station_id string, parameter string, value double"
@@ -162,3 +162,41 @@ def test_single_heat_stress_readings_are_rejected(spark):
         "no station", "no valid temperature", "no valid time"]
     series = heat_stress.heat_stress_series(readings).select("station_id", "wbgt", "heat_stress", "town_center")
     assert sorted(map(tuple, series.collect())) == [("S1", 32.5, "High", "Town"), ("S2", 28.0, "Low", "Town")]
+
+
+def test_outlooks_against_each_days_range(spark):
+    day = 24 * 60
+    said = [(at(30), at(day), 24.0, 33.0, 60.0, 95.0), (at(600), at(day + 60), 26.0, 35.0, None, 90.0),
+            (at(30), at(2 * day), 25.0, 34.0, 55.0, 90.0), (at(30), at(9 * day), 25.0, 34.0, 55.0, 90.0)]
+    seen = [(at(day), "a", "temperature", 25.0), (at(2 * day - 1), "b", "temperature", 32.0), (at(day + 5), "b", "humidity", 70.0),
+            (at(day + 6), "b", "humidity", math.nan), (at(2 * day), "a", "temperature", 30.0), (at(day + 7), "a", "rainfall", 99.0)]
+    found = outlook.outlook_accuracy(
+        spark.createDataFrame(said, "timestamp timestamp, forecast_date timestamp, temperature_low double, "
+                                    "temperature_high double, humidity_low double, humidity_high double"),
+        spark.createDataFrame(seen, MEASURED))
+    assert sorted(map(tuple, found.collect())) == [("humidity", 1, 1, 60, 95, 70, 70, 10, 25),
+                                                   ("temperature", 1, 2, 25, 34, 25, 32, 1, 2),
+                                                   ("temperature", 2, 1, 25, 34, 30, 30, 5, 4)]
+
+
+def test_collectors_are_merged_reading_by_reading(spark):
+    def document(*entries, unit="mm"):
+        data = [{"stationId": s, "value": v} for s, v in entries]
+        return json.dumps({"stations": [], "readingType": "rain", "readingUnit": unit,
+                           "readings": [{"timestamp": "2024-12-01T10:00:00+08:00", "data": data}]})
+
+    files = {"c1/rainfall/20241201_rainfall.json": document(("A", 1), ("B", 2), ("B", "n/a")),
+             "c2/rainfall/20241201_rainfall.json": document(("A", 1.5), ("A", "3"), ("C", 0), unit="cm"),
+             "c2/rainfall/20241202_rainfall.json": document(("C", 0)), "c3/rainfall/20241201_rainfall.json": "{}",
+             "c4/rainfall/latest_rainfall.json": document(("D", 1)), "c4/psi/20241201_psi.json": document(("D", 1))}
+    scan = spark.createDataFrame(
+        [(f"/x/{p}", *p.split("/")[1:], at(k), bytearray(t.encode())) for k, (p, t) in enumerate(files.items())],
+        "path string, parameter string, file_name string, modification_time timestamp, content binary")
+    registry = spark.createDataFrame([("rainfall", "readings", "reading", "station_readings", True)],
+                                     "parameter string, list_key string, data_type string, schema_name string, default_feed boolean")
+    checked = collectors.checked_station_files(scan, registry)
+    assert [r.path for r in checked.where("not accepted").collect()] == ["/x/c3/rainfall/20241201_rainfall.json"]
+    readings = collectors.collector_readings(checked)
+    assert [r.reason for r in readings.where("reason is not null").collect()] == ["no valid value"]
+    found = collectors.merge_collectors(readings).drop("timestamp", "parameter", "event_date")
+    assert sorted(map(tuple, found.collect())) == [("A", 3, "cm", 2, True), ("B", 2, "mm", 1, False), ("C", 0, "mm", 1, False)]

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from weatherlake.analysis.places import nearest_place
 from weatherlake.feeds import FEED_ZONE, STATION_FEEDS
+from weatherlake.functions.json_values import is_finite
 
 COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
 
-def is_finite(value: Column) -> Column:
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))   # NaN counts as greater than infinity
-
-
 def local_hour(ts: Column) -> Column:
     """Hour of the feed-local day, 0 to 23."""
     return F.hour(F.from_utc_timestamp(ts, FEED_ZONE))

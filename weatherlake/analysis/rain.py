@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.analysis.hourly import is_finite
 from weatherlake.analysis.places import nearest_place
+from weatherlake.functions.json_values import is_finite
 
 
 def rain_in_windows(windows: DataFrame, rain: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def as_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def is_finite(value: Column) -> Column:
+    """Whether a value is a number that can be calculated with: not NULL, NaN or infinite."""
+    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))   # NaN counts as greater than infinity
+
+
 def whole_json(text: Column) -> Column:
     """Text that holds exactly one JSON value -> VARIANT, else NULL.
 

@@ -11,10 +11,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.analysis import clusters, forecast, hourly, rain
+from weatherlake.analysis import clusters, forecast, hourly, outlook, rain
 from weatherlake.feeds import STATION_FEEDS
 from weatherlake.lake import Lake
-from weatherlake.operators import audit, dimensions, documents, heat_stress
+from weatherlake.operators import audit, collectors, dimensions, documents, heat_stress
 from weatherlake.plans import corrections, transform
 from weatherlake.plans.config import RUN_2024_12_09 as RUN
 from weatherlake.plans.download import logged_pages
@@ -79,6 +79,24 @@ def heat_stress_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lake.read("heat_stress").select(*heat_stress.COLUMNS)
 
 
+def merge_collectors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Writes the series by day, and rejected files and readings with reasons."""
+    lake = Lake.scratch(spark, lake_dir, "collectors")
+    files = collectors.checked_station_files(landing_scan(lake.read("landing_files")),
+                                             lake.read("feed_registry")).checkpoint(eager=True)
+    readings = collectors.collector_readings(files)
+    lake.write(collectors.merge_collectors(readings), "collector_measurements", partition_by=["event_date"])
+    lake.write(files.where("not accepted").select("path", "reason"), "collector_rejected_files")
+    lake.write(readings.where("reason is not null"), "collector_rejected_readings")
+    return lake.read("collector_measurements").drop("event_date")
+
+
+def outlook_accuracy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake(spark, lake_dir)
+    return outlook.outlook_accuracy(transform.fact_tables_from(_current(lake))["four_day_forecasts"],
+                                    lake.read(transform.LEGACY_MEASUREMENT_TABLE))
+
+
 def lake_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     return audit.lake_audit(lake.read("download_ledger"), landing_scan(lake.read("landing_files")),
