@@ -306,6 +306,33 @@ def test_messages_on_a_tree_give_exact_probabilities():
     assert np.allclose(one, [joint.sum((1, 2)), joint.sum((0, 2)), joint.sum((0, 1))], atol=0.03)
 
 
+def test_links_find_loosely_written_repeats():
+    # made-up phone and card numbers
+    rng = np.random.default_rng(5)
+    phones = [f"+1 {a} 555 {b}" if a % 2 else f"+1{a}555{b}" for a, b in zip(rng.integers(200, 999, 60), rng.integers(1000, 9999, 60))]
+    model = private.learn([f"Order {k} of 2024-12-0{k % 9 + 1}: call {p} or write to n{k}@example.org, room {k * 37}" for k, p in enumerate(phones)])
+    alone = private.Field(model.weights, 0 * model.chain, 0 * model.skip)
+
+    def added(field, text):
+        return [(k, text[a:b]) for k, a, b in private.added_spans(field, [text], [private.pattern_spans(text)])[0]]
+
+    far = " and room 12" * 300
+    for text in ("+12125557788 or 12125557788", "+1 212 555 7788" + far + " or 12125557788, not 13475559911"):
+        assert added(model, text) == [("phone", "12125557788")]
+        assert added(alone, text) == []
+    assert added(model, "13475559911, 13475559911 " * 50) == []
+    assert added(model, "2024-12-01 10:15 done 7\n" * 500) == []
+
+
+def test_places_covered_by_spans():
+    rng = np.random.default_rng(1)
+    spans = [("card", int(a), int(a + n)) for a, n in zip(rng.integers(0, 300, 25), rng.integers(1, 9, 25))]
+    covered = private.Covered(spans)
+    for start in range(310):
+        for end in (start + 1, start + 6):
+            assert covered.meets(start, end) == any(a < end and b > start for _, a, b in spans)
+
+
 def test_texts_without_personal_data(spark):
     rows = [(k, f"{prose(k, 20)} {CONTACTS}") for k in range(30)] + [(50, None), (51, ""), (52, prose(1, 9))]
     found = {r.doc_id: r for r in private.without_personal_data(table(spark, rows)).collect()}

@@ -1,25 +1,31 @@
 """Personal data in texts: fixed patterns, completed by a skip-chain conditional random field.
 
 Patterns find well-formed email addresses, IP addresses, card and phone numbers.
-They miss mentions that are cut up or written loosely.  The random field labels
-every token with a digit or an at sign (other tokens cannot be any of the four).
-Neighbouring tokens share a potential, and so do distant tokens of a document
-that are equal or hold the same digits, so that all mentions of one number tend
-to get one label.  Loopy message passing gives the probabilities.
+They miss mentions that are cut up or written loosely, such as a phone number that
+is repeated without its plus.  The random field labels every token with a digit or
+an at sign (other tokens cannot be any of the four).  Neighbouring tokens share a
+potential, and so do tokens of a document, however far apart, that are equal or end
+in the same digits, so that all mentions of one number tend to get one label.  Loopy
+message passing gives the probabilities.
 
 Where two items stand side by side, a pattern can match both at once and reject
 them as too long.  The well-formed items within such a match are features of the
 field, by checksum and number of digits, and count as found when it learns.
 
-The field is trained on what the patterns find in a sample of documents.  Its
-spans are added to those of the patterns and never replace them.
+The field is trained on what the patterns find in a sample of documents.  Half of
+these mentions are hidden from it, so form, neighbours and links have to tell what
+they are.  It also practises on known numbers repeated in looser writing, beside
+unrelated numbers of the same form: only the link tells these apart.  Its spans are
+added to those of the patterns and never replace them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +42,7 @@ FEATURES = 4096
 TRAINING_DOCUMENTS = 5_000         # about as many documents are used, whatever the corpus holds
 SURE = 0.9                         # least probability of a span that is added
 WELL_FORMED = 6.0                  # weight of a well-formed item before anything is learned
+AGREEMENT = 6.0                    # potential of linked tokens with one label before anything is learned
 TRAINING_STEPS, ROUNDS = 120, 6
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -45,6 +52,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[0-9@]\S*")
 CARD_GROUPS = ((4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4))
+LIKE_DIGITS = 8                    # numbers that end in as many equal digits are alike
 OTHER_GROUPS = 2                   # short numbers that may stand beside cards written in groups
 EDGES = ".,;:!?\"'*#$%&|[]{}<>"
 
@@ -100,20 +108,36 @@ def _cards_within(match: re.Match) -> list[Span]:
     return cards
 
 
+class Covered:
+    """The places that spans cover, for looking up many others among them."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        k = bisect_right(self.ends, start)
+        return k < len(self.starts) and self.starts[k] < end
+
+
 def swallowed_spans(text: str, found: list[Span]) -> list[Span]:
     """Well-formed cards and phones within longer matches that the patterns reject, by start."""
-    taken = lambda start, end, spans: any(a < end and b > start for _, a, b in spans)
-    spans: list[Span] = []
-    for m in CARD.finditer(text):
-        if m.end() - m.start() > 12 and ("card", *m.span()) not in found:
-            spans += [s for s in _cards_within(m) if not taken(*s[1:], found)]
+    whole, covered = set(found), Covered(found)
+    spans = [s for m in CARD.finditer(text) if m.end() - m.start() > 12 and ("card", *m.span()) not in whole
+             for s in _cards_within(m) if not covered.meets(*s[1:])]
+    covered = Covered(found + spans)
     for m in PHONE.finditer(text):
         if sum(c.isdigit() for c in m[0]) > 15:
             # as many whole words as can belong to one number, up to the next item
             end, digits = 0, 0
             for word in re.finditer(r"\S+", m[0]):
                 digits += sum(c.isdigit() for c in word[0])
-                if digits > 15 or taken(m.start() + word.start(), m.start() + word.end(), found + spans):
+                if digits > 15 or covered.meets(m.start() + word.start(), m.start() + word.end()):
                     break
                 end = m.start() + word.start() + len(word[0].rstrip("().-")) if digits >= 9 else 0
             if end:
@@ -133,11 +157,19 @@ class Graph:
     items: list[list[Span]] | None = None          # these items, by document
 
 
-def _label(spans: list[Span], first: int, start: int, end: int) -> tuple[int, int]:
-    """The label of the token from ``start`` to ``end``, and the first span that does not end before it."""
+def _spans_at(spans: list[Span], first: int, start: int, end: int) -> tuple[Span | None, int]:
+    """The span that the token from ``start`` to ``end`` lies in, and the first one that does not end before it."""
     while first < len(spans) and spans[first][2] <= start:
         first += 1
-    return next((KINDS.index(s[0]) + 1 for s in spans[first:first + 4] if s[1] < end and s[2] > start), 0), first
+    return next((s for s in spans[first:first + 4] if s[1] < end and s[2] > start), None), first
+
+
+def _label(span: Span | None) -> int:
+    return KINDS.index(span[0]) + 1 if span else 0
+
+
+def _digits(text: str) -> str:
+    return re.sub(r"[^0-9]", "", text)
 
 
 def build_graph(texts: list[str], found: list[list[Span]]) -> Graph:
@@ -158,19 +190,22 @@ def build_graph(texts: list[str], found: list[list[Span]]) -> Graph:
             here, shape = len(tokens), re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core[:40]))
             brief = re.sub(r"(.)\1+", r"\1", shape)
             tokens.append((doc, start, start + len(core)))
-            label, k = _label(spans, k, start, start + len(core))
-            inner, j = _label(items[doc], j, start, start + len(core))
+            known, k = _spans_at(spans, k, start, start + len(core))
+            item, j = _spans_at(items[doc], j, start, start + len(core))
+            label, inner = _label(known), _label(item)
             labels.append(label)
             within.append(0 if label else inner)
             features.append([crc32(f"{n}{x}".encode()) % (FEATURES - LABELS) for n, x in enumerate(
                 (shape, brief, f"{brief[:2]}{min(len(core), 40)}", "@" in core))] + [FEATURES - LABELS + (label or inner)])
             if here and tokens[here - 1][0] == doc and not gap.strip():
                 chain.append((here - 1, here))
-            digits = re.sub(r"[^0-9]", "", core)
-            for key in {core.lower(), digits if len(digits) > 4 else core.lower()}:
-                if key in last and last[key] != here - 1:
-                    skip.append((last[key], here))
-                last[key] = here
+            # a number in several words counts as one for its likeness to others
+            number = known or item
+            number = number if number and number[0] in ("card", "phone") else ("", start, start + len(core))
+            digits = "" if known and known[0] in ("email", "ip") else _digits(text[number[1]:number[2]])
+            alike = {core.lower(), digits[-LIKE_DIGITS:] if len(digits) > 4 else core.lower()}
+            skip += [(t, here) for t in {last[key] for key in alike if key in last} if tokens[t][2] <= number[1]]
+            last |= dict.fromkeys(alike, here)
     pairs = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
     return Graph(np.array(tokens, dtype=np.int64).reshape(-1, 3), np.array(features, dtype=np.int64).reshape(-1, 5),
                  pairs(chain), pairs(skip), np.array(labels, dtype=np.int64), np.array(within, dtype=np.int64), items)
@@ -188,39 +223,80 @@ def _shares(x: np.ndarray, axes=-1) -> np.ndarray:
     return x / x.sum(axis=axes, keepdims=True)
 
 
-def marginals(field: Field, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities of tokens and of pairs (chain pairs first), by loopy message passing."""
+def _messages(field: Field, graph: Graph) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Loopy message passing: beliefs of tokens, and what each pair's second token told the first and the reverse."""
     own = field.weights[graph.features].sum(axis=1)
-    pairs = np.concatenate((graph.chain, graph.skip))
-    a, b = pairs.T
-    tie = np.concatenate((np.repeat(field.chain[None], len(graph.chain), 0),
-                          np.repeat(field.skip[None], len(graph.skip), 0)))
-    to_a, to_b = np.zeros((len(pairs), LABELS)), np.zeros((len(pairs), LABELS))
+    a, b = np.concatenate((graph.chain, graph.skip)).T
+    n, chain, skip = len(graph.chain), np.exp(field.chain), np.exp(field.skip)
+    passed = lambda x, chain, skip: np.log(np.concatenate((x[:n] @ chain, x[n:] @ skip)) + 1e-30)
+    to_a, to_b = np.zeros((len(a), LABELS)), np.zeros((len(a), LABELS))
     belief = own
-    for _ in range(ROUNDS if len(pairs) else 0):
-        new_b = np.log(np.einsum("nij,ni->nj", np.exp(tie), _shares(belief[a] - to_a)) + 1e-30)
-        new_a = np.log(np.einsum("nij,nj->ni", np.exp(tie), _shares(belief[b] - to_b)) + 1e-30)
+    for _ in range(ROUNDS if len(a) else 0):
+        new_b = passed(_shares(belief[a] - to_a), chain, skip)
+        new_a = passed(_shares(belief[b] - to_b), chain.T, skip.T)
         to_a, to_b = (to_a + new_a) / 2, (to_b + new_b) / 2
         belief = own.copy()
         np.add.at(belief, a, to_a)
         np.add.at(belief, b, to_b)
-    both = (belief[a] - to_a)[:, :, None] + (belief[b] - to_b)[:, None, :] + tie
-    return _shares(belief), _shares(both, (1, 2)) if len(pairs) else both
+    return belief, to_a, to_b
+
+
+def marginals(field: Field, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities of tokens and of pairs (chain pairs first)."""
+    belief, to_a, to_b = _messages(field, graph)
+    a, b = np.concatenate((graph.chain, graph.skip)).T
+    both = (belief[a] - to_a)[:, :, None] + (belief[b] - to_b)[:, None, :]
+    both[:len(graph.chain)] += field.chain
+    both[len(graph.chain):] += field.skip
+    return _shares(belief), _shares(both, (1, 2)) if len(a) else both
+
+
+def practice(texts: list[str], found: list[list[Span]]) -> tuple[list[str], list[list[Span]]]:
+    """Short texts that repeat each known number in looser writing, with the place of the repeat.
+
+    An unrelated number of the same form follows, twice.
+    """
+    numbers = sorted({(kind, text[start:end]) for text, spans in zip(texts, found) for kind, start, end in spans
+                      if kind in ("card", "phone")})
+    short, repeats = [], []
+    for k, (kind, number) in enumerate(numbers):
+        digits = _digits(number)
+        groups = re.findall("[0-9]+", number) if " " in number or "-" in number else re.findall("[0-9]{1,4}", digits)
+        for loose in {digits, digits[-10:] if kind == "phone" else digits, ".".join(groups), "/".join(groups)}:
+            other = re.sub("[0-9]", lambda d: str((int(d[0]) * 7 + d.start() + k) % 10), loose)
+            short.append(f"{number} or {loose} but {other} and {other}")
+            repeats.append([(kind, len(number) + 4, len(number) + 4 + len(loose))])
+    return short, repeats
 
 
 def fit(docs: DataFrame) -> Field:
-    """Learn from a sample of the texts that hold a digit or an at sign, labelled by the patterns."""
+    """Learn from a sample of the different texts that hold a digit or an at sign."""
     docs = docs.select("text").where(F.col("text").rlike("[0-9@]"))
     share = TRAINING_DOCUMENTS / max(1, docs.count())
-    texts = (docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000)
+    texts = (docs.where(F.crc32("text") % 1_000_000 < share * 1_000_000).distinct()
              .toArrow().column("text").to_pylist())
-    graph = build_graph(texts, [pattern_spans(t) for t in texts])
+    return learn(sorted(texts))
+
+
+def learn(texts: list[str]) -> Field:
+    """The random field that fits what the patterns find in the texts, half of it hidden."""
+    true_spans = [pattern_spans(t) for t in texts]
+    shown = [[s for s in spans if " " in text[s[1]:s[2]] or crc32(f"{s[1]}{text[s[1]:s[2]]}".encode()) % 2]
+             for text, spans in zip(texts, true_spans)]
+    short, repeats = practice(texts, true_spans)
+    known_short = [pattern_spans(t) for t in short]
+    graph = build_graph(texts + short, shown + known_short)
     known = np.zeros((FEATURES, LABELS))   # what holds for kinds that the sample lacks
     known[FEATURES - LABELS + 1:, 1:] = WELL_FORMED * np.eye(LABELS - 1)
-    field = Field(known.copy(), np.zeros((LABELS, LABELS)), 0.5 * np.eye(LABELS))
+    field = Field(known.copy(), np.zeros((LABELS, LABELS)), AGREEMENT * np.eye(LABELS))
     if not len(graph.labels):
         return field
-    true, pairs = np.eye(LABELS)[graph.labels + graph.within], np.concatenate((graph.chain, graph.skip))
+    answers, at, doc_before = true_spans + [sorted(a + b, key=lambda s: s[1]) for a, b in zip(known_short, repeats)], 0, -1
+    labels = graph.labels + graph.within
+    for i, (doc, start, end) in enumerate(graph.spans.tolist()):
+        span, at = _spans_at(answers[doc], at if doc == doc_before else 0, start, end)
+        labels[i], doc_before = labels[i] or _label(span), doc
+    true, pairs = np.eye(LABELS)[labels], np.concatenate((graph.chain, graph.skip))
     true_pairs = true[pairs[:, 0]][:, :, None] * true[pairs[:, 1]][:, None, :]
     squares = [np.full_like(x, 1e-8) for x in (field.weights, field.chain, field.skip)]
     for _ in range(TRAINING_STEPS):
@@ -228,8 +304,10 @@ def fit(docs: DataFrame) -> Field:
         rise = np.zeros_like(field.weights)
         np.add.at(rise, graph.features.ravel(), np.repeat(true - one, graph.features.shape[1], axis=0))
         miss, n = true_pairs - two, len(graph.chain)
+        # links say only that labels agree: no kind gains by being repeated often, as dates in a log are
+        agree = np.trace(miss[n:].sum(axis=0)) * np.eye(LABELS)
         for k, (x, g, rest) in enumerate(((field.weights, rise, known), (field.chain, miss[:n].sum(axis=0), 0),
-                                          (field.skip, miss[n:].sum(axis=0), 0))):
+                                          (field.skip, agree, 0))):
             g = g - 0.02 * (x - rest)
             squares[k] += g * g
             x += 0.3 * g / np.sqrt(squares[k])
@@ -245,14 +323,17 @@ def added_spans(field: Field, texts: list[str], found: list[list[Span]]) -> list
     more: list[list[Span]] = [[] for _ in texts]
     if not len(graph.labels):
         return more
-    chance, _ = marginals(field, graph)
-    label, joined, last = chance.argmax(axis=1), set(graph.chain[:, 1].tolist()), -2
+    chance = _shares(_messages(field, graph)[0])
+    label, joined, last, at, doc_before = chance.argmax(axis=1), set(graph.chain[:, 1].tolist()), -2, 0, -1
     for i in np.flatnonzero((label > 0) & (chance.max(axis=1) >= SURE) & (graph.labels == 0)).tolist():
         doc, start, end = graph.spans[i].tolist()
         kind = KINDS[label[i] - 1]
         if graph.within[i] == label[i]:
-            more[doc] += [s for s in graph.items[doc]
-                          if s[0] == kind and s[1] < end and s[2] > start and s not in more[doc][-4:]]
+            items = graph.items[doc]
+            _, at = _spans_at(items, at if doc == doc_before else 0, start, end)
+            doc_before = doc
+            more[doc] += [s for s in takewhile(lambda s: s[1] < end, (items[k] for k in range(at, len(items))))
+                          if s[0] == kind and s[2] > start and s not in more[doc][-4:]]
             continue
         if last == i - 1 and i in joined and more[doc] and more[doc][-1][0] == kind:
             start = more[doc].pop()[1]
