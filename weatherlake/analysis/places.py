@@ -7,6 +7,8 @@ passes through the driver and every task looks through it in blocks.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,3 +49,22 @@ def nearest_place(latitude: Column, longitude: Column, places: DataFrame, name:
         return pa.array([names[b] for b in best], pa.string())
 
     return F.arrow_udf(find, "string")(latitude, longitude)
+
+
+def places_around(latitude: Column, longitude: Column, places: DataFrame, name: str,
+                  within_km: float = math.inf) -> Column:
+    """An array of (place, km) with every located place at most ``within_km`` away from a location."""
+    rows = places.select(name, "latitude", "longitude").dropna().collect()
+    names = np.array([r[0] for r in rows], dtype=object)
+    lats, lons = (np.array([r[k] for r in rows], dtype=float) for k in (1, 2))
+    kind = pa.list_(pa.struct([("place", pa.string()), ("km", pa.float64())]))
+
+    def find(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        found = []
+        for at in zip(lat.to_pylist(), lon.to_pylist()):
+            km = distance_km(*at, lats, lons)
+            near = np.flatnonzero(km <= within_km)
+            found.append([{"place": p, "km": d} for p, d in zip(names[near], km[near].tolist())])
+        return pa.array(found, kind)
+
+    return F.arrow_udf(find, "array<struct<place:string,km:double>>")(latitude, longitude)

@@ -53,6 +53,10 @@ class Lake:
         """Whether the table has been written in this lake's own folder."""
         return self._exists(self.path(name))
 
+    def complete(self, name: str) -> bool:
+        """Whether the last write of the table in this lake's own folder came to its end."""
+        return self._exists(f"{self.path(name)}/_SUCCESS")
+
     def has(self, name: str) -> bool:
         return self._exists(self.path(name)) or (
             self.seed is not None and self._exists(f"{self.seed}/{name}.parquet"))

@@ -11,11 +11,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlake.analysis import clusters, forecast, hourly, outlook, rain
+from weatherlake.analysis import areas, cleaning, clusters, forecast, hourly, outlook, rain, storms as rainfall
 from weatherlake.feeds import STATION_FEEDS
 from weatherlake.lake import Lake
 from weatherlake.operators import audit, collectors, dimensions, documents, heat_stress
-from weatherlake.plans import corrections, transform
+from weatherlake.plans import corrections, retention, transform
 from weatherlake.plans.config import RUN_2024_12_09 as RUN
 from weatherlake.plans.download import logged_pages
 from weatherlake.sources.landing import landing_scan
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # Hours from this instant on, a feed-local midnight, are predicted; those before are for training.
 FIRST_FORECAST = dt.datetime(2024, 12, 2, 16, tzinfo=dt.timezone.utc)
+KEEP_FROM = dt.date(2024, 12, 1)       # measurements of earlier days are kept as daily figures only
 
 
 def _current(lake: Lake) -> DataFrame:
@@ -111,3 +112,37 @@ def refetch_feeds(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def restore_from_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
     return corrections.restore_from_landing(Lake.scratch(spark, lake_dir, "restore"), STATION_FEEDS, RUN.load_ts)
+
+
+def clean_measurements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Writes rows without a fault as a table by day and the others, with their fault, as another."""
+    lake = Lake.scratch(spark, lake_dir, "clean")
+    checked = cleaning.with_faults(lake.read(transform.LEGACY_MEASUREMENT_TABLE)).checkpoint(eager=True)
+    lake.write(checked.where("fault is null").drop("fault"), "clean_measurements", partition_by=["event_date"])
+    lake.write(checked.where("fault is not null"), "faulty_measurements")
+    return checked.select("measurement_id", "timestamp", "station_id", "parameter", "value", "fault")
+
+
+def area_temperatures(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark, lake_dir, "areas")
+    docs = _current(lake)
+    lake.write(areas.area_temperatures(_hours(lake), dimensions.stations(docs), dimensions.areas(docs)),
+               "area_temperatures")
+    return lake.read("area_temperatures")
+
+
+def air_quality_drivers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark, lake_dir, "air")
+    docs = _current(lake)
+    return areas.air_quality_drivers(transform.fact_tables_from(docs)["weather_measurements"], _hours(lake),
+                                     dimensions.stations(docs), dimensions.regions(docs))
+
+
+def storms(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake(spark, lake_dir)
+    return rainfall.storms(lake.read(transform.LEGACY_MEASUREMENT_TABLE), dimensions.stations(_current(lake)))
+
+
+def retire_measurements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark, lake_dir, "retention")
+    return retention.retire_measurements(lake, transform.LEGACY_MEASUREMENT_TABLE, KEEP_FROM)
