@@ -202,7 +202,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sources = keep(classes.join(groups.select("class").distinct(), "class")
                    .select(F.col("first_id").alias("id")).distinct())
     sets = (docs.join(broadcast_if_small(sources), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-            .select("text").mapInArrow(_full_sets, "class binary, shingles array<bigint>"))
+            .select("text").mapInArrow(_full_sets, "class binary, shingles array<bigint>")
+            # rows may repeat id and text; the join below needs the same shuffle
+            .groupBy("class").agg(F.first("shingles").alias("shingles")))
 
     parts = groups.groupBy("hub").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / CELL_SHINGLES, F.count("*") / CELL_CLASSES)).cast("int").alias("parts"))
