@@ -85,6 +85,11 @@ def _child(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
+def is_object(v: Column) -> Column:
+    """Whether ``v`` is a JSON object, found without copying its values.  Never NULL."""
+    return F.try_variant_get(v, "$", "struct<`is object`:string>").isNotNull()
+
+
 def _as_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
@@ -114,7 +119,7 @@ def conforms(node: Node, v: Column) -> Column:
     if isinstance(node, Num):
         return _is_number(v)
     if isinstance(node, Open):
-        return F.coalesce(_as_map(v).isNotNull(), F.lit(False))
+        return is_object(v)
     if isinstance(node, Arr):
         elem = node.elem
         return F.coalesce(F.forall(_as_array(v), lambda e: conforms(elem, e)), F.lit(False))
@@ -125,7 +130,7 @@ def conforms(node: Node, v: Column) -> Column:
                      lambda x: _is_string(x) | conforms(Arr(items), x)),
             F.lit(False))
     if isinstance(node, Obj):
-        check = F.coalesce(_as_map(v).isNotNull(), F.lit(False))
+        check = is_object(v)
         for f in node.fields:
             child = _child(v, f.wire)
             ok = conforms(f.node, child)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlake.feeds import registry_lookup
-from weatherlake.functions.docspec import conforms, project, to_json_text
+from weatherlake.functions.docspec import conforms, is_object, project, to_json_text
 from weatherlake.functions.json_values import whole_json
 from weatherlake.shapes import SHAPES
 
@@ -71,13 +71,12 @@ def check_documents(files: DataFrame, content: str = "content",
     doc = F.col("_doc")
     text = F.col(content).cast("string") if is_text else F.col(content)
     fits = _by_shape(F.col(schema_name), lambda shape: conforms(shape, doc))
-    is_object = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
     empty = F.coalesce(F.length(content), F.lit(0)) == 0
     reason = F.when(empty, "empty file")
     if not is_text:
         reason = reason.when(~F.is_valid_utf8(content), "not UTF-8 text")
     reason = (reason.when(doc.isNull(), "not valid JSON")
-              .when(~is_object, "not a JSON object")
+              .when(~is_object(doc), "not a JSON object")
               .when(~F.coalesce(fits, F.lit(False)),
                     F.concat(F.lit("does not fit the "), F.col(schema_name), F.lit(" schema"))))
     keep = [c for c in files.columns if c != content]

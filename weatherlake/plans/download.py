@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherlake.lake import Lake
@@ -35,18 +35,18 @@ def landing_documents(pages: DataFrame, registry: DataFrame) -> DataFrame:
 
     Columns: parameter, source_date, path, request_id, content (wire spelling,
     restricted to the feed's shape, no continuation token).
+
+    A document can hold many pages, so each is put together and checked once: no
+    filter looks at it before the check, and the newest is ranked, not looked up again.
     """
-    merged = merged_requests(pages, registry).where(
-        F.col("complete") & F.col("document").isNotNull())
+    merged = merged_requests(pages, registry).where(F.col("complete") & F.col("source_date").isNotNull())
     reg = registry_lookup(registry).select("parameter", "schema_name")
     checked = check_documents(merged.join(reg, "parameter"), content="document",
                               naming="wire", is_text=True)
-    good = checked.where("accepted")
-    best = good.groupBy("parameter", "source_date").agg(
-        F.max(F.struct("last_fetched_at", "request_id")).alias("b"))
-    chosen = good.join(best.select("parameter", "source_date",
-                                   F.col("b.request_id").alias("request_id")),
-                       ["parameter", "source_date", "request_id"])
+    newest_first = Window.partitionBy("parameter", "source_date").orderBy(
+        F.desc("last_fetched_at"), F.desc("request_id"))
+    chosen = (checked.where("accepted").withColumn("place", F.row_number().over(newest_first))
+              .where("place = 1"))
     return chosen.select(
         "parameter", "source_date",
         landing_path(F.col("parameter"), F.col("source_date")).alias("path"),

@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weatherlake.feeds import registry_lookup
-from weatherlake.functions.docspec import NUMERIC_TYPES
+from weatherlake.functions.docspec import NUMERIC_TYPES, is_object
 from weatherlake.functions.json_values import iso_instant, whole_json
 
 _LIST_KEYS = ["readings", "items", "records"]
@@ -53,11 +53,10 @@ def page_facts(pages: DataFrame, registry: DataFrame) -> DataFrame:
     v = whole_json(F.col("body"))
     with_v = one.join(reg, "parameter", "left").withColumn("v", v)
     items = _list_of(F.col("v"), F.col("list_key"))
-    is_object = F.try_variant_get(F.col("v"), "$", "map<string,variant>").isNotNull()
     code = F.try_variant_get(F.col("v"), "$.code", "variant")
     is_zero = F.schema_of_variant(code).rlike(NUMERIC_TYPES) & (F.try_variant_get(code, "$", "double") == 0)
     kind = (F.when((F.col("http_status") != 200) | F.col("body").isNull(), "error")
-            .when(~F.coalesce(is_object, F.lit(False)), "bad_body")
+            .when(~is_object(F.col("v")), "bad_body")
             .when(~F.coalesce(is_zero, F.lit(False)), "error")
             .when(F.col("items").isNull(), "missing_list"))
     facts = with_v.withColumn("items", items).select(
@@ -155,9 +154,10 @@ def merged_requests(pages: DataFrame, registry: DataFrame) -> DataFrame:
     merged = F.concat(F.lit("["), F.array_join(
         F.filter(F.transform("lists", lambda x: x["inner"]), lambda s: s != F.lit("")), ","),
         F.lit("]"))
-    document = F.to_json(F.map_concat(
-        F.try_variant_get(F.parse_json(F.col("header")), "$", "map<string,variant>"),
-        F.create_map(F.col("list_key"), F.parse_json(merged))))
+    # both parts are JSON text already, so the whole is put together as text and not parsed again
+    head = F.expr("substring(header, 1, length(header) - 1)")
+    document = F.concat(head, F.when(F.col("header") == "{}", "").otherwise(","),
+                        F.lit('"'), "list_key", F.lit('":'), merged, F.lit("}"))
     out = stops.join(docs.select("request_id", document.alias("document")), "request_id", "left")
     return out.select("request_id", "parameter", "source_date",
                       (F.col("stop_page") - 1).cast("int").alias("pages"),
