@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import re
 
+from weatherlake.operators.documents import current_documents
 from weatherlake.plans.download import landing_documents
 
 DAY = dt.date(2024, 12, 1)
@@ -28,3 +30,16 @@ def test_each_landed_document_is_checked_once(spark):
     assert "".join(_plan(landed)).count("parseJson") == 1
     row, = landed.collect()     # the third fetch does not fit the feed, the fourth broke off
     assert row.request_id == 2 and json.loads(row.content) == {"records": [{"a": 'x"'}], "paginationToken": None}
+
+
+def test_only_versions_of_one_time_are_compared(spark):
+    at = lambda hour: dt.datetime(2024, 12, 1, hour)
+    rows = [(at(0), "s", "rain", "z", None, DAY), (at(0), "s", "rain", "b", at(1), DAY), (at(0), "s", "rain", "a", at(2), DAY),
+            (at(1), "s", "rain", "c", at(3), DAY), (at(1), "s", "rain", "d", at(3), DAY), (at(2), "s", "rain", "e", None, DAY)]
+    found = current_documents(spark.createDataFrame(
+        rows, "data_timestamp timestamp, data_type string, parameter string, validated_data string, "
+              "ingestion_timestamp timestamp, source_date date"))
+    assert sorted(r.validated_data for r in found.collect()) == ["a", "d", "e"]
+    plan = _plan(found)
+    compared = [k for k, line in enumerate(plan) if "Aggregate" in line and "validated_data" in line]
+    assert compared and all(any(re.search(r"versions(#\d+L?)? > 1", line) for line in plan[k:]) for k in compared)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,24 @@ def current_documents(raw: DataFrame) -> DataFrame:
     """Collapse the raw append log to one document per (parameter, data_timestamp).
 
     The current version has the latest ingestion_timestamp (NULL is older than
-    any time); among ties the greatest validated_data by binary order.  This is
-    an aggregation, not a window, so each map task pre-reduces its rows and a
-    hot (feed, day) with many re-ingested copies never lands whole in one task.
+    any time); among ties the greatest validated_data by binary order.
+
+    Documents can be very large, so the latest time is found from the other columns;
+    a key's single latest document is then passed on without being sorted or
+    compared.  Only documents that tie are aggregated, which pre-reduces them in each
+    map task.  The times are one row for each feed and day, small enough to broadcast.
     """
-    best = F.max(F.struct(
-        F.col("ingestion_timestamp").isNotNull().alias("has_ingestion"),
-        F.col("ingestion_timestamp"),
-        F.col("validated_data"),
-        F.col("data_type"),
-        F.col("source_date"),
-    )).alias("best")
-    return (raw.groupBy("parameter", "data_timestamp").agg(best)
-            .select("best.*", "parameter", "data_timestamp")
-            .select(*RAW_COLUMNS))
+    keys, time = ["parameter", "data_timestamp"], "ingestion_timestamp"
+    latest = (raw.groupBy(*keys, time).agg(F.count("*").alias("versions")).groupBy(*keys)
+              .agg(F.max(F.struct(F.col(time).isNotNull().alias("known"), time, "versions")).alias("latest"))
+              .select(*[F.col(k).alias(f"latest_{k}") for k in keys], F.col(f"latest.{time}").alias(f"latest_{time}"),
+                      "latest.versions"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"latest_{c}")) for c in [*keys, time]])
+    newest = raw.join(F.broadcast(latest), same)
+    best = F.max(F.struct("validated_data", "data_type", "source_date")).alias("best")
+    tied = newest.where("versions > 1").groupBy(*keys, time).agg(best).select("best.*", *keys, time)
+    return (newest.where("versions = 1").select(*RAW_COLUMNS).repartition(*keys)
+            .unionByName(tied.select(*RAW_COLUMNS)))
 
 
 def days_sharing_keys(raw: DataFrame, days: list[dt.date]) -> list[dt.date]:
