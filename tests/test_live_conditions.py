@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from weatherlake.lake import Lake
-from weatherlake.streaming.live_stream import run_live_stream
+from weatherlake.streaming.live_stream import page_readings, run_live_stream
 
 SCHEMA = "page_id bigint, parameter string, fetched_at timestamp, http_status int, body string"
 
@@ -31,3 +31,10 @@ def test_newest_readings_do_not_depend_on_batches(spark):
             stream = spark.readStream.schema(SCHEMA).parquet(f"{lake.root}/pages")
             found = run_live_stream(lake, stream, f"{lake.root}/_stream")
         assert {(r.station_id, r.value, r.units) for r in found.collect()} == wanted and found.count() == 4
+
+
+def test_pages_of_one_file_are_read_by_all_tasks(spark):
+    pages = spark.createDataFrame([_page(k, ("12:00", [(f"g{k}", k)])) for k in range(40)], SCHEMA).coalesce(1)
+    found = page_readings(pages)
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+    assert {(r.station_id, r.value) for r in found.collect()} == {(f"g{k}", float(k)) for k in range(40)}

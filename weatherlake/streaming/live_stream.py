@@ -21,10 +21,16 @@ ORDER = ["timestamp", "fetched_at", "page_id", "reading_no", "entry_no"]
 
 
 def page_readings(pages: DataFrame) -> DataFrame:
-    """The usable readings of each successful page of a station feed, whatever became of its request."""
+    """The usable readings of each successful page of a station feed, whatever became of its request.
+
+    Taking pages apart costs far more than reading them, and a batch may come in few
+    files, so its pages are first spread over the cluster's parallelism.
+    """
     get = F.try_variant_get
     code = get(F.col("v"), "$.code", "variant")
     readings = (pages.where(F.col("parameter").isin(STATION_FEEDS) & (F.col("http_status") == 200))
+                .select("page_id", "parameter", "fetched_at", "body")
+                .repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
                 .select("page_id", "parameter", "fetched_at", F.explode(F.array(whole_json(F.col("body")))).alias("v"))
                 .where(F.schema_of_variant(code).rlike(NUMERIC_TYPES) & (get(code, "$", "double") == 0))
                 .select("page_id", "parameter", "fetched_at", get("v", "$.data.readingUnit", "string").alias("units"),
