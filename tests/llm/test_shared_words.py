@@ -52,6 +52,15 @@ def test_long_texts_take_part_in_the_start_values(spark):
     assert max(map(len, passages)) == markov.PASSAGE
 
 
+def test_start_values_are_learned_from_every_passage_once(spark, monkeypatch):
+    asked, real = [], markov._passages
+    monkeypatch.setattr(markov, "_passages", lambda *part: asked.append(part) or real(*part))
+    texts = spark.createDataFrame([(turns(k, 3_000),) for k in range(120)], "text string")   # over 700,000 words
+    markov.train(texts)
+    used = [r.text for part in asked for r in texts.mapInArrow(real(*part), "text string").collect()]
+    assert sorted(used) == sorted(r.text for r in texts.mapInArrow(real(1.0), "text string").collect())
+
+
 def test_no_rows_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], DOCS)
     found = markov.score_texts(docs, F.lit(True)).orderBy("doc_id").collect()

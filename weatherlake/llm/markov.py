@@ -30,9 +30,9 @@ from weatherlake.llm.words import slices, word_ids
 VOCABULARY = 1 << 15     # words whose emissions every task holds
 STATES = 8               # at most 8, as a word's levels take four bits for each
 PASSES = 2               # Baum-Welch passes over all training documents
-START_TOKENS = 300_000   # tokens of the sample that the start values come from
-START_PASSES = 15
-PASSAGE = 4_000          # characters of its passages
+START_PARTS = 12         # parts of all passages that the start values are learned from, one after the other
+FADE = 0.5               # what remains of the earlier parts' expected counts with each further part
+PASSAGE = 4_000          # characters of a passage
 PRIOR = 4.0              # occurrences that a word's states must outweigh
 
 
@@ -182,14 +182,16 @@ def _expected(model: Model, apart: bool):
     return run
 
 
-def _passages(share: float):
+def _passages(share: float, start: float = 0.0):
+    low, high = start * 2 ** 32, (start + share) * 2 ** 32
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A share of all passages of the texts, chosen by a hash."""
+        """The passages of the texts whose hash lies in a share of all hashes."""
         for batch in batches:
             found = [text[i:i + PASSAGE] for text in batch.column("text").to_pylist()
                      for i in range(0, len(text), PASSAGE)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x for x in found if crc32(x.encode()) < share * 2 ** 32], pa.string())], names=["text"])
+                [pa.array([x for x in found if low <= crc32(x.encode()) < high], pa.string())], names=["text"])
     return run
 
 
@@ -225,8 +227,9 @@ def _others(counts: DataFrame) -> Others:
 def train(texts: DataFrame) -> tuple[Model, Others]:
     """Fit the model to the column ``text``.
 
-    Start values come from a sample of passages with about ``START_TOKENS``
-    tokens; then ``PASSES`` passes over all texts set the probabilities.
+    Start values come from all texts, cut into passages: each of ``START_PARTS``
+    parts of them improves what the parts before it gave, so every passage counts
+    once.  Then ``PASSES`` passes over all whole texts set the probabilities.
     """
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     counts = keep(texts.mapInArrow(_word_counts, "word bigint, count bigint")
@@ -244,23 +247,30 @@ def train(texts: DataFrame) -> tuple[Model, Others]:
     emit = model.shares()[:, None] * rng.lognormal(0, 0.7, (model.end + 1, STATES))
     model.emit = emit / emit.sum(axis=0)
 
-    part = min(1.0, START_TOKENS / max(1, model.total))
-    sample = texts.mapInArrow(_passages(part), "text string").distinct().toArrow().column("text").combine_chunks()
-    if len(sample):
-        ids, first = word_ids(sample)
-        tokens = with_ends(model.classes(ids), first, model.end)
-        for _ in range(START_PASSES):
-            updated(model, *recursions(model, *tokens, expect=True)[1:])
     columns = [f"s{k}" for k in range(STATES)]
+
+    def expected_counts(part: DataFrame, apart: bool) -> DataFrame:
+        return (part.mapInArrow(_expected(model, apart), f"word bigint, item bigint, {' float, '.join(columns)} float")
+                .groupBy("word", "item").agg(*[F.sum(s).alias(s) for s in columns]))
+
+    def by_class(expected: DataFrame) -> np.ndarray:
+        found, total = expected.where("item >= 0").toArrow(), np.zeros((model.end + 2 + STATES, STATES))
+        total[found.column("item").to_numpy()] = np.stack([found.column(s).to_numpy() for s in columns], axis=1)
+        return total
+
+    def learn(total: np.ndarray) -> None:
+        updated(model, total[model.end + 1], total[model.end + 2:], total[:model.end + 1])
+
+    # every task sends a row for each class, so a part is read by no more tasks than run at once
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    total = 0.0
+    for part in range(START_PARTS):
+        passages = few.mapInArrow(_passages(1 / START_PARTS, part / START_PARTS), "text string")
+        total = FADE * total + by_class(expected_counts(passages, False))
+        learn(total)
     for turn in range(PASSES):
-        expected = keep(texts.mapInArrow(_expected(model, turn == PASSES - 1), f"word bigint, item bigint, {' float, '.join(columns)} float")
-                        .groupBy("word", "item").agg(*[F.sum(s).alias(s) for s in columns]))
-        found = expected.where("item >= 0").toArrow()
-        total_counts = np.zeros((model.end + 2 + STATES, STATES))
-        total_counts[found.column("item").to_numpy()] = np.stack(
-            [found.column(s).to_numpy() for s in columns], axis=1)
-        updated(model, total_counts[model.end + 1], total_counts[model.end + 2:],
-                total_counts[:model.end + 1])
+        expected = keep(expected_counts(texts, turn == PASSES - 1))
+        learn(by_class(expected))
     return model, _others(expected.where("item < 0"))
 
 
