@@ -1,10 +1,12 @@
 """What tells words apart that the language model's tasks do not hold, and copies in large groups; rows are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from weatherlake.llm import markov, minhash
 
@@ -61,6 +63,32 @@ def test_start_values_are_learned_from_every_passage_once(spark, monkeypatch):
     assert sorted(used) == sorted(r.text for r in texts.mapInArrow(real(1.0), "text string").collect())
 
 
+def test_memory_of_the_recursions_does_not_follow_the_number_of_texts():
+    rng = np.random.default_rng(4)
+    model = markov.Model(np.arange(50, dtype=np.uint64), np.ones(50), 1, 51, 51, np.full(8, 1 / 8),
+                         rng.dirichlet(np.ones(8), 8), rng.dirichlet(np.ones(52), 8).T)
+    first = np.concatenate(([0], np.cumsum(rng.integers(1, 600, 5_000))))
+    classes = rng.integers(0, 52, first[-1])
+    tracemalloc.start()
+    found = markov.recursions(model, classes, first, expect=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * len(classes)   # forward values and emissions of all tokens would take 64 bytes each
+    parts = [markov.recursions(model, classes[first[a]:first[a + 500]], first[a:a + 501] - first[a], expect=True)
+             for a in range(0, 5_000, 500)]
+    assert np.allclose(found[0], np.concatenate([p[0] for p in parts]), rtol=1e-5)
+    for k in (1, 2, 3):
+        assert np.allclose(found[k], sum(p[k] for p in parts), rtol=1e-3)
+
+
+def test_start_values_take_one_process_a_task(spark, monkeypatch):
+    plans, arrow = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or arrow(df))
+    markov.train(spark.createDataFrame([(turns(k, 20),) for k in range(20)], "text string"))
+    assert [p.count("MapInArrow") for p in plans[1:1 + markov.START_PARTS]] == [1] * markov.START_PARTS
+
+
 def test_no_rows_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], DOCS)
     found = markov.score_texts(docs, F.lit(True)).orderBy("doc_id").collect()

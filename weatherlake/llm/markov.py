@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm.tables import fold, keep, read_table
+from weatherlake.llm.tables import fold, keep, read_table, shuffles_removed
 from weatherlake.llm.words import slices, word_ids
 
 VOCABULARY = 1 << 15     # words whose emissions every task holds
@@ -33,6 +33,7 @@ PASSES = 2               # Baum-Welch passes over all training documents
 START_PARTS = 12         # parts of all passages that the start values are learned from, one after the other
 FADE = 0.5               # what remains of the earlier parts' expected counts with each further part
 PASSAGE = 4_000          # characters of a passage
+TOGETHER = 1 << 18       # tokens of the sequences that advance together; a longer sequence runs alone
 PRIOR = 4.0              # occurrences that a word's states must outweigh
 
 
@@ -88,48 +89,69 @@ def recursions(model: Model, classes: np.ndarray, first: np.ndarray, expect: boo
 
     ``emit`` can replace the model's emissions, a row for each class.
 
-    All sequences advance together, the longest first, so that each step works
-    on the rows of those that still run.
+    Sequences of like length run together, the longest first, as many as
+    ``TOGETHER`` allows: few steps, and little memory at a time.
     """
-    emit = model.emit if emit is None else emit
+    emit = (model.emit if emit is None else emit).astype(np.float32)
     size = np.diff(first)
     order = np.argsort(-size, kind="stable")
-    running = np.searchsorted(-size[order], -np.arange(int(size.max(initial=0))), side="left")
+    ends = np.concatenate(([0], np.cumsum(size[order])))
+    likelihood, sums, at = np.zeros(len(size)), [], 0
+    while at < len(size):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + TOGETHER, side="right")) - 1)
+        some = order[at:to]
+        likelihood[some], *more = _advance(model, classes, first[some], size[some], expect, emit)
+        for total, part in zip(sums, more):
+            total += part
+        sums = sums or more
+        at = to
+    return (likelihood, *sums) if expect else likelihood
+
+
+def _advance(model: Model, classes: np.ndarray, first: np.ndarray, size: np.ndarray, expect: bool,
+             emit: np.ndarray) -> tuple:
+    """The likelihoods of sequences sorted from long to short; with ``expect`` also their expected counts.
+
+    All advance together, so that each step works on the rows of those that still run.
+    """
+    running = np.searchsorted(-size, -np.arange(int(size.max(initial=0))), side="left")
     at = np.concatenate(([0], np.cumsum(running)))
-    rank = np.empty(len(size), np.int64)
-    rank[order] = np.arange(len(size))
-    owner = np.repeat(np.arange(len(size)), size)
-    packed = np.empty(len(classes), np.int64)
-    packed[at[np.arange(len(classes)) - first[owner]] + rank[owner]] = np.arange(len(classes))
-    classes, owner = classes[packed], owner[packed]
-
-    seen = emit[classes].astype(np.float32)
+    step = np.repeat(np.arange(len(running)), running)
+    owner = np.arange(len(step)) - at[step]
+    classes = classes[first[owner] + step]
+
+    seen = emit[classes]
     move, scale = model.move.astype(np.float32), np.empty(len(classes), np.float32)
-    alpha = np.empty_like(seen) if expect else None
-    now = None
+    alpha, ones, states = np.empty_like(seen), np.ones(seen.shape[1], np.float32), len(model.start)
+    before = None
     for t, n in enumerate(running):
         span = slice(at[t], at[t + 1])
-        now = (now[:n] @ move if t else model.start.astype(np.float32)) * seen[span]
-        c = now.sum(axis=1)
+        now = alpha[span]
+        if t:
+            np.matmul(before[:n], move, out=now)
+        else:
+            now[:] = model.start
+        now *= seen[span]
+        c = scale[span]
+        np.matmul(now, ones, out=c)
         now /= c[:, None]
-        scale[span] = c
-        if expect:
-            alpha[span] = now
+        before = now
     likelihood = np.bincount(owner, np.log(scale, dtype=np.float64), len(size))
     if not expect:
-        return likelihood
-
-    states = len(model.start)
-    moves, beta = np.zeros((states, states)), None
-    for t in range(len(running) - 1, -1, -1):
-        span, n = slice(at[t], at[t + 1]), running[t]
-        here = np.ones((n, states), np.float32)
-        if beta is not None:
-            here[:len(beta)] = beta @ move.T
-            moves += alpha[at[t]:at[t] + len(beta)].T @ beta
-        alpha[span] *= here
-        beta = seen[span] * here / scale[span, None]
-    emits = np.stack([np.bincount(classes, alpha[:, k], len(emit)) for k in range(states)], axis=1)
+        return (likelihood,)
+
+    # from here on ``seen`` holds what follows from each token on, as seen from the one before
+    seen /= scale[:, None]
+    back = np.ascontiguousarray(move.T)
+    for t in range(len(running) - 2, -1, -1):
+        seen[at[t]:at[t] + running[t + 1]] *= seen[at[t + 1]:at[t + 2]] @ back
+    later = slice(running[0] if len(running) else 0, None)
+    earlier = at[step[later] - 1] + owner[later]
+    moves = alpha[earlier].T @ seen[later]
+    alpha[earlier] *= seen[later] @ back
+    emits = np.empty((len(emit), states))
+    for k in range(states):
+        emits[:, k] = np.bincount(classes, alpha[:, k], len(emit))
     start = alpha[:running[0]].sum(axis=0) if len(running) else np.zeros(states)
     return likelihood, start, moves * model.move, emits
 
@@ -150,7 +172,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(words.astype(np.int64)), pa.array(counts)], names=["word", "count"])
 
 
-def _expected(model: Model, apart: bool):
+def _expected(model: Model, apart: bool, part=None):
     def rows(words, items, values) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(words, pa.int64()), pa.array(items, pa.int64())]
@@ -161,10 +183,12 @@ def _expected(model: Model, apart: bool):
         """The expected counts of one task: a row per class, then start and moves.
 
         With ``apart`` each other word has a row too.  All that a part of the
-        texts has of such a word counts for its likeliest state.
+        texts has of such a word counts for its likeliest state.  ``part`` picks
+        the texts to count; it runs here, as a step of its own would be one more
+        process with texts in memory.
         """
         total = np.zeros((model.end + 2 + STATES, STATES))
-        for whole in batches:
+        for whole in part(batches) if part else batches:
             for batch in slices(whole, "text"):
                 ids, first = word_ids(batch.column("text"))
                 classes, others = model.separate(ids) if apart else (model.classes(ids), ids[:0])
@@ -249,8 +273,8 @@ def train(texts: DataFrame) -> tuple[Model, Others]:
 
     columns = [f"s{k}" for k in range(STATES)]
 
-    def expected_counts(part: DataFrame, apart: bool) -> DataFrame:
-        return (part.mapInArrow(_expected(model, apart), f"word bigint, item bigint, {' float, '.join(columns)} float")
+    def expected_counts(texts: DataFrame, apart: bool, part=None) -> DataFrame:
+        return (texts.mapInArrow(_expected(model, apart, part), f"word bigint, item bigint, {' float, '.join(columns)} float")
                 .groupBy("word", "item").agg(*[F.sum(s).alias(s) for s in columns]))
 
     def by_class(expected: DataFrame) -> np.ndarray:
@@ -265,8 +289,11 @@ def train(texts: DataFrame) -> tuple[Model, Others]:
     few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     total = 0.0
     for part in range(START_PARTS):
-        passages = few.mapInArrow(_passages(1 / START_PARTS, part / START_PARTS), "text string")
-        total = FADE * total + by_class(expected_counts(passages, False))
+        passages = _passages(1 / START_PARTS, part / START_PARTS)
+        # a short text is one passage, so its own hash tells whether Python needs to see it
+        crc, low = F.crc32("text"), part / START_PARTS * 2 ** 32
+        some = few.where((F.length("text") > PASSAGE) | (crc >= low) & (crc < low + 2 ** 32 / START_PARTS + 1))
+        total = FADE * total + by_class(expected_counts(some, False, passages))
         learn(total)
     for turn in range(PASSES):
         expected = keep(expected_counts(texts, turn == PASSES - 1))
@@ -341,7 +368,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training rows no token is known and both scores still are finite.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model, others = train(docs.where(~F.col("held_out")))
+    with shuffles_removed(docs.sparkSession):
+        model, others = train(docs.where(~F.col("held_out")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = keep(docs.mapInArrow(_read(model), f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, "
                 "known bigint, base double, tokens binary, others array<bigint>"))
